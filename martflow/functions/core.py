@@ -111,14 +111,22 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column]) -> DataFr
 def dedupe_by_id(
     df: DataFrame,
     id_col: str = "event_id",
-    order: list[Column] | None = None,
+    first: tuple[str, ...] = ("received_at",),
 ) -> DataFrame:
     """Count each repeated id once, keeping its earliest arrival.
 
+    Repeats are not always exact copies, so the kept row is fixed by a total
+    order: the ``first`` columns, then every other column in table order,
+    ascending with NULLs last (so the most complete of equal rows wins).
     Rows without an id are not repeats of anything and are all kept; they are
     split off first so that they never gather in one window partition.
     """
-    order = order or [F.col("received_at").asc_nulls_last()]
+    orderable = [
+        f.name
+        for f in df.schema.fields
+        if f.name != id_col and f.name not in first and not isinstance(f.dataType, (T.MapType, T.ArrayType))
+    ]
+    order = [F.col(c).asc_nulls_last() for c in (*first, *orderable)]
     with_id = df.filter(F.col(id_col).isNotNull())
     without_id = df.filter(F.col(id_col).isNull())
     return first_per_key(with_id, [id_col], order).unionByName(without_id)

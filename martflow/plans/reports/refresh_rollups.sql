@@ -1,7 +1,7 @@
 WITH ev AS (
     SELECT * FROM tracking_events WHERE event_id IS NULL
     UNION ALL
-    SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn FROM tracking_events WHERE event_id IS NOT NULL) WHERE rn = 1
+    SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at, event_type, user_id, session_id, product_id, category_id, order_id, revenue, quantity, page_url, referrer, user_agent, ip_address, device_type, metadata, occurred_at) AS rn FROM tracking_events WHERE event_id IS NOT NULL) WHERE rn = 1
 ), evr AS (
     SELECT * FROM ev WHERE occurred_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00' AND occurred_at < TIMESTAMPTZ '2025-07-02 00:00:00+00'
 ), e AS (
