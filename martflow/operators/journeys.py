@@ -150,22 +150,20 @@ def ordered_funnel(events: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
         aggs.append(F.count(F.col(f"t{k}")).alias(f"n{k}"))
         aggs.append(F.avg(seconds_between(f"t{k}", f"t{k - 1}")).alias(f"a{k}"))
     per_device = per_session.groupBy("device").agg(*aggs)
-    parts = []
-    for k, s in enumerate(steps, 1):
-        parts.append(
-            per_device.select(
-                "device",
+    none = F.lit(None).cast("double")
+    rows = F.array(
+        *[
+            F.struct(
                 F.lit(k).alias("step_index"),
                 F.lit(s).alias("step"),
                 F.col(f"n{k}").cast("long").alias("sessions"),
-                (ratio(f"n{k}", f"n{k - 1}") if k > 1 else F.lit(None).cast("double")).alias("conversion"),
-                (F.col(f"a{k}") if k > 1 else F.lit(None).cast("double")).alias("avg_seconds_from_previous"),
+                (ratio(f"n{k}", f"n{k - 1}") if k > 1 else none).alias("conversion"),
+                (F.col(f"a{k}") if k > 1 else none).alias("avg_seconds_from_previous"),
             )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            for k, s in enumerate(steps, 1)
+        ]
+    )
+    return per_device.select("device", F.inline(rows))
 
 
 def _day_bucket(c: str | Column, days: int) -> Column:

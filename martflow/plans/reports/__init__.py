@@ -3,8 +3,12 @@ top products, product performance and activity rollups."""
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martflow.functions.core import ts
 from martflow.operators import reports as op
 from martflow.sources import Tables, scratch_dir
 from martflow.sources.store import write_partitions
@@ -68,17 +72,25 @@ def refresh_rollups(
 ) -> DataFrame:
     """Rebuild the hourly and daily rollups of ``[start, end)`` in a rollup store.
 
-    The store is partitioned by grain and UTC day; a rebuild replaces only the
-    day partitions inside the range (dynamic partition overwrite), so running
-    twice over overlapping ranges leaves the same rows.  ``start`` and ``end``
-    are whole days.  Returns the stored rows of the range.
+    The store is partitioned by grain and UTC month.  A rebuild recomputes the
+    whole months the range touches, from the source facts, and replaces just
+    those month partitions (dynamic partition overwrite); partitions outside
+    the range are never written.  Running twice over overlapping ranges leaves
+    the same rows.  ``start`` and ``end`` are whole days; the rows of the range
+    are returned from the store.
     """
     for bound in (start, end):
         if len(str(bound)) != 10:
             raise ValueError("rollup ranges are whole UTC days: give dates as YYYY-MM-DD")
     t = Tables(spark, path)
     store = store or scratch_dir(spark, "rollups")
-    fresh = op.rollups(t.tracking_events, t.shop_orders, start, end)
-    write_partitions(fresh.withColumn("day", fresh["period_start"].cast("date")), store, ["grain", "day"])
+    lo = datetime.date.fromisoformat(start).replace(day=1)
+    last = datetime.date.fromisoformat(end) - datetime.timedelta(days=1)
+    hi = (last.replace(day=28) + datetime.timedelta(days=4)).replace(day=1)
+    fresh = op.rollups(t.tracking_events, t.shop_orders, lo.isoformat(), hi.isoformat())
+    month = F.trunc(F.col("period_start").cast("date"), "month")
+    write_partitions(fresh.withColumn("month", month), store, ["grain", "month"])
     stored = spark.read.parquet(store)
-    return stored.filter((stored["day"] >= start) & (stored["day"] < end)).select(*fresh.columns)
+    return stored.filter(
+        (F.col("period_start") >= ts(start)) & (F.col("period_start") < ts(end))
+    ).select(*fresh.columns)

@@ -57,11 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
+    """A fresh, not yet existing folder for one run of ``job`` under the shared
+    checkpoint folder; the job's writer creates it."""
     root = checkpoint_root(spark)
     if root.startswith("file:"):
         root = root[len("file:") :]
-    path = f"{root}/martflow/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    parent = f"{root}/martflow/{job}"
+    if "://" not in parent:
+        os.makedirs(parent, exist_ok=True)
+    return f"{parent}/{uuid.uuid4().hex}"
