@@ -3,10 +3,11 @@ seller payouts and redaction of stored gateway responses."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.core import distinct_lines, half_up, is_revenue, money, ratio, top_category, ts
+from martflow.functions.windows import trailing_sum
 
 SETTLED_STATUSES = ("captured", "partially_refunded", "refunded")
 
@@ -174,39 +175,6 @@ def seller_payouts(
     )
 
 
-def with_trailing_count(df: DataFrame, key: str, time_col: str, window_us: int, id_col: str, out: str) -> DataFrame:
-    """Add ``out``: rows of the same non-null key with time in ``(t - window, t]``.
-
-    Rows are bucketed by (key, window-length bucket).  Each bucket also gets
-    the previous bucket's rows shifted forward by one window; the count is the
-    bucket's own rows at or before t plus the shifted rows after t.  A window
-    partition thus holds at most two windows of one key, so a very active key
-    never lands whole in one task.
-    """
-    t = F.unix_micros(time_col)
-    base = df.filter(F.col(key).isNotNull()).select(
-        F.col(id_col).alias("_id"), F.col(key).alias("_k"), t.alias("_t")
-    )
-    bucket = F.expr(f"_t div {int(window_us)}")
-    own = base.select("_id", "_k", "_t", bucket.alias("_b"), F.lit(1).alias("_own"))
-    shifted = base.select(
-        F.lit(None).cast(base.schema["_id"].dataType).alias("_id"),
-        "_k",
-        (F.col("_t") + window_us).alias("_t"),
-        (bucket + 1).alias("_b"),
-        F.lit(0).alias("_own"),
-    )
-    both = own.unionByName(shifted)
-    w = Window.partitionBy("_k", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    total_shifted = F.sum(1 - F.col("_own")).over(Window.partitionBy("_k", "_b"))
-    counted = both.select(
-        "_id",
-        "_own",
-        (F.sum("_own").over(w) + total_shifted - F.sum(1 - F.col("_own")).over(w)).alias(out),
-    ).filter("_own = 1")
-    return df.join(counted.select(F.col("_id").alias(id_col), out), id_col, "left")
-
-
 # Default risky countries for payment screening.
 RISKY_COUNTRIES = ("NG", "RU")
 
@@ -220,7 +188,7 @@ def velocity_flags(
     block_above: int = 75,
 ) -> DataFrame:
     """Fraud score per payment from amount, country and 24-hour velocity."""
-    counted = with_trailing_count(payments, "customer_id", "created_at", 86_400_000_000, "payment_id", "n24")
+    counted = trailing_sum(payments, "customer_id", "created_at", "payment_id", "n24", micros=86_400_000_000)
     factors = F.array_compact(
         F.array(
             F.when(F.col("amount") > amount_limit, F.lit("high_amount")),
