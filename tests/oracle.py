@@ -46,12 +46,12 @@ def _norm(v):
         return ("bool", v)
     if isinstance(v, (int, float)):
         return ("num", float(v))
+    if hasattr(v, "asDict"):
+        return ("struct", tuple(_norm(x) for x in v))
     if isinstance(v, (list, tuple)):
         return ("list", tuple(_norm(x) for x in v))
     if isinstance(v, dict):
-        return ("map", tuple(sorted((k, _norm(x)) for k, x in v.items())))
-    if hasattr(v, "asDict"):
-        return ("struct", tuple(_norm(x) for x in v))
+        return ("struct", tuple(_norm(x) for x in v.values()))
     return ("v", v)
 
 
