@@ -38,11 +38,24 @@ class Tables:
         return self[name]
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """The table as a file stream with its declared schema."""
+        """The table as a file stream with its declared schema.
+
+        A table stored as a folder is streamed file by file; a table that is a
+        single file is streamed from its folder through a file-name filter.
+        """
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.location(name))
+        loc = self.location(name)
+        if self._is_dir(loc):
+            return reader.parquet(loc)
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(self.path)
+
+    def _is_dir(self, loc: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(loc)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
