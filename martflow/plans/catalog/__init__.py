@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import catalog as op
-from martflow.sources import Tables
+from martflow.sources import Tables, scratch_dir
+from martflow.sources.store import write_snapshot
 
 
 def attribute_pivot(spark: SparkSession, path: str) -> DataFrame:
@@ -21,3 +22,11 @@ def validate_attributes(spark: SparkSession, path: str) -> DataFrame:
 def category_closure(spark: SparkSession, path: str) -> DataFrame:
     """Ancestors, descendants and depth of the category tree, with conflicts."""
     return op.category_closure(Tables(spark, path).catalog_products)
+
+
+def apply_product_changes(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Merge the product change log into the catalog and write the result as a
+    new snapshot (the input snapshot is never written)."""
+    t = Tables(spark, path)
+    merged = op.apply_product_changes(t.catalog_products, t.domain_events)
+    return write_snapshot(merged, out or scratch_dir(spark, "catalog_snapshot"))

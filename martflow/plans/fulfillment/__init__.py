@@ -12,3 +12,9 @@ def qc_selection(spark: SparkSession, path: str) -> DataFrame:
     """Orders selected for quality control, with reasons."""
     t = Tables(spark, path)
     return op.qc_selection(t.shop_orders, t.order_lines, t.catalog_products, t.return_requests)
+
+
+def capacity_load(spark: SparkSession, path: str, capacity: int | dict = 500) -> DataFrame:
+    """Hourly orders and items per warehouse against its capacity."""
+    t = Tables(spark, path)
+    return op.capacity_load(t.shop_orders, t.order_lines, capacity)

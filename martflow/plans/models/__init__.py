@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import models as op
-from martflow.sources import Tables
+from martflow.sources import Tables, scratch_dir
 
 
 def demand_forecast(spark: SparkSession, path: str, cutoff: dt.date | None = None, horizon: int = 28) -> DataFrame:
@@ -21,17 +19,9 @@ def demand_forecast(spark: SparkSession, path: str, cutoff: dt.date | None = Non
     return op.forecast_demand(series, cutoff, horizon)
 
 
-def model_folder(spark: SparkSession) -> str:
-    """A fresh folder under the session's shared checkpoint location."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("set spark.checkpoint.dir (a folder every executor can reach) or pass model_dir")
-    return f"{base.rstrip('/')}/review-model-{uuid.uuid4().hex}"
-
-
 def review_spam_model(spark: SparkSession, path: str, model_dir: str | None = None) -> DataFrame:
     """Train on moderated reviews, save the model with its hold-out AUC under
     ``model_dir`` and return ``p_reject`` for every review."""
     model, scored, auc = op.train_rejection_model(Tables(spark, path).product_reviews)
-    op.save_model(model, auc, model_dir or model_folder(spark))
+    op.save_model(model, auc, model_dir or scratch_dir(spark, "review_model"))
     return scored

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.operators import privacy as op
 from martflow.sources import Tables, scratch_dir
 from martflow.sources.store import write_snapshot
+from martflow.functions.core import ts
+from pyspark.sql import functions as F
 
 # Example request: three accounts that exist in every table set, one repeated, and one unknown id.
 EXAMPLE_REQUEST = (1000000000001, 1000000000002, 1000000000003, 1000000000002, 42)
@@ -34,3 +36,35 @@ def export_subject_data(spark: SparkSession, path: str, ids=EXAMPLE_REQUEST, out
     )
     records.write.mode("errorifexists").json(out)
     return spark.read.schema(records.schema).json(out)
+
+
+def apply_retention(spark: SparkSession, path: str, as_of=None, out: str | None = None) -> DataFrame:
+    """Expire stored rows past their retention period as of ``as_of`` (default:
+    the latest time in the three tables).
+
+    Expired orders are first written to an archive; then the kept rows of each
+    table are written as a new snapshot under ``out``.  Returns the list of
+    expired rows.
+    """
+    t = Tables(spark, path)
+    tracking, domain, orders = t.tracking_events, t.domain_events, t.shop_orders
+    as_of_time = latest_time(tracking, domain, orders) if as_of is None else ts(as_of)
+    keep, expired = op.retention_split(tracking, domain, orders, as_of_time)
+    out = out or scratch_dir(spark, "retention")
+    expired["shop_orders"].write.mode("errorifexists").parquet(f"{out}/archive/shop_orders")
+    for name, df in keep.items():
+        df.write.mode("errorifexists").parquet(f"{out}/kept/{name}")
+    return op.expiry_list(expired)
+
+
+def latest_time(tracking: DataFrame, domain: DataFrame, orders: DataFrame):
+    """The latest event or order time across the retained tables, as a literal
+    (carried as epoch microseconds, so no time zone is involved)."""
+    micros = (
+        tracking.select(F.unix_micros("occurred_at").alias("t"))
+        .unionByName(domain.select(F.unix_micros("event_time").alias("t")))
+        .unionByName(orders.select(F.unix_micros("created_at").alias("t")))
+        .agg(F.max("t"))
+        .first()[0]
+    )
+    return F.timestamp_micros(F.lit(micros))
