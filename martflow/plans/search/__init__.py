@@ -70,3 +70,11 @@ def search_effectiveness(spark: SparkSession, path: str) -> DataFrame:
 def trending_searches(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
     """Popular and fast-growing queries of the last week."""
     return op.trending(Tables(spark, path).tracking_events, as_of)
+
+
+def search_ranking(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    """Top ``k`` products for every query customers searched, by field-weighted
+    BM25 with synonyms, a phrase bonus and stock and popularity boosts."""
+    t = Tables(spark, path)
+    postings = op.build_postings(t.catalog_products)
+    return op.rank_products(postings, op.logged_queries(t.tracking_events), t.stock_levels, t.tracking_events, k)
