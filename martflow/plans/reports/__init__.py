@@ -94,3 +94,26 @@ def refresh_rollups(
     return stored.filter(
         (F.col("period_start") >= ts(start)) & (F.col("period_start") < ts(end))
     ).select(*fresh.columns)
+
+
+def custom_report(
+    spark: SparkSession,
+    path: str,
+    facts: str = "orders",
+    measures=("orders", "revenue", "units", "average_order_value"),
+    dimensions=("channel", "month"),
+    filters: dict | None = None,
+    date_from=None,
+    date_to=None,
+    totals: bool = False,
+) -> DataFrame:
+    """Caller-chosen measures by caller-chosen dimensions and filters over the
+    order facts (``facts="orders"``) or the clickstream (``facts="events"``)."""
+    t = Tables(spark, path)
+    if facts == "orders":
+        df, catalog, dims = op.order_facts(t.shop_orders, t.order_lines), op.ORDER_MEASURES, op.ORDER_DIMENSIONS
+    elif facts == "events":
+        df, catalog, dims = op.event_facts(t.tracking_events), op.EVENT_MEASURES, op.EVENT_DIMENSIONS
+    else:
+        raise ValueError(f"unknown facts: {facts}")
+    return op.named_report(df, catalog, dims, measures, dimensions, filters, date_from, date_to, totals)
