@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.core import is_revenue
+from martflow.functions.core import dedupe_by_id, is_revenue, norm_type, ratio
 from martflow.operators.fulfillment import md5_bucket
 
 # Default variants: (name, share of traffic in percent), in bucket order.
@@ -98,3 +98,89 @@ def results(
         F.when(z.isNotNull(), sig).alias("significant"),
         decision.alias("decision"),
     )
+
+
+def hourly_guardrail_metrics(events: DataFrame, payments: DataFrame, experiment: str, variants=DEFAULT_VARIANTS) -> DataFrame:
+    """Per hour and variant: checkout attempts and errors, search latency
+    (95th percentile, approximate), and payments and failed payments.
+
+    Users take their variant from the same hash as :func:`assign`.  A payment
+    belongs to the user whose purchase event names its order; the order-to-user
+    map is a distinct projection, joined on ``order_id`` (both sides shuffle).
+    """
+    ev = dedupe_by_id(events).withColumn("event_type", norm_type()).filter(F.col("user_id").isNotNull())
+    ev = ev.withColumn("variant", variant_of(assignment_bucket(experiment, F.col("user_id")), variants))
+    ev = ev.withColumn("hour", F.date_trunc("hour", "occurred_at"))
+    latency = F.try_variant_get(F.try_parse_json("metadata"), "$.latency_ms", "double")
+    ev_m = ev.groupBy("hour", "variant").agg(
+        F.count_if(F.col("event_type").isin("checkout", "checkout_error")).alias("checkouts"),
+        F.count_if(F.col("event_type") == "checkout_error").alias("checkout_errors"),
+        F.percentile_approx(F.when(F.col("event_type") == "search", latency), 0.95, 10_000).cast("double").alias("latency_p95"),
+    )
+    owners = ev.filter((F.col("event_type") == "purchase") & F.col("order_id").isNotNull()).select("order_id", "variant").distinct()
+    pay = dedupe_by_id(payments, "payment_id", ("updated_at",)).join(owners, "order_id").withColumn(
+        "hour", F.date_trunc("hour", "created_at")
+    )
+    pay_m = pay.groupBy("hour", "variant").agg(
+        F.count("*").alias("payments"), F.count_if(F.col("status") == "failed").alias("failed_payments")
+    )
+    z = F.lit(0)
+    return ev_m.join(pay_m, ["hour", "variant"], "full_outer").select(
+        "hour",
+        "variant",
+        F.coalesce("checkouts", z).cast("long").alias("checkouts"),
+        F.coalesce("checkout_errors", z).cast("long").alias("checkout_errors"),
+        "latency_p95",
+        F.coalesce("payments", z).cast("long").alias("payments"),
+        F.coalesce("failed_payments", z).cast("long").alias("failed_payments"),
+    )
+
+
+def guardrails(
+    metrics: DataFrame,
+    control: str = "control",
+    min_checkouts: int = 20,
+    max_error_increase: float = 0.05,
+    max_latency_ratio: float = 1.3,
+    max_payment_failure_increase: float = 0.05,
+) -> DataFrame:
+    """Each treatment hour against control in the same hour.
+
+    ``stop`` when the checkout error rate exceeds control's by more than
+    ``max_error_increase`` (with at least ``min_checkouts`` attempts in both),
+    or the payment failure rate by more than ``max_payment_failure_increase``;
+    ``pause`` when search latency passes ``max_latency_ratio`` times
+    control's; else ``continue``.  ``first_stop`` marks the first stopping
+    hour of each variant: the point at which the experiment is halted.
+    """
+    c = metrics.filter(F.col("variant") == control).select(
+        "hour",
+        F.col("checkouts").alias("c_checkouts"),
+        ratio("checkout_errors", "checkouts").alias("control_error_rate"),
+        F.col("latency_p95").alias("control_latency_p95"),
+        F.col("payments").alias("c_payments"),
+        ratio("failed_payments", "payments").alias("control_payment_failure_rate"),
+    )
+    t = metrics.filter((F.col("variant") != control) & F.col("variant").isNotNull()).select(
+        "hour",
+        "variant",
+        "checkouts",
+        ratio("checkout_errors", "checkouts").alias("error_rate"),
+        "latency_p95",
+        "payments",
+        ratio("failed_payments", "payments").alias("payment_failure_rate"),
+    )
+    j = t.join(c, "hour", "left")
+    enough = (F.col("checkouts") >= min_checkouts) & (F.coalesce("c_checkouts", F.lit(0)) >= min_checkouts)
+    enough_pay = (F.col("payments") >= min_checkouts) & (F.coalesce("c_payments", F.lit(0)) >= min_checkouts)
+    err = enough & (F.col("error_rate") - F.col("control_error_rate") > max_error_increase)
+    payf = enough_pay & (F.col("payment_failure_rate") - F.col("control_payment_failure_rate") > max_payment_failure_increase)
+    slow = F.coalesce(F.col("latency_p95") > F.col("control_latency_p95") * max_latency_ratio, F.lit(False))
+    action = F.when(F.coalesce(err | payf, F.lit(False)), "stop").when(slow, "pause").otherwise("continue")
+    out = j.select(
+        "hour", "variant", "error_rate", "control_error_rate", "latency_p95", "control_latency_p95",
+        "payment_failure_rate", "control_payment_failure_rate", action.alias("action"),
+    )
+    w = Window.partitionBy("variant").orderBy("hour")
+    stops = F.sum(F.when(F.col("action") == "stop", 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return out.withColumn("first_stop", (F.col("action") == "stop") & (stops == 1))

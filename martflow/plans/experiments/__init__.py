@@ -17,3 +17,9 @@ def experiment_results(spark: SparkSession, path: str, experiment: str = "hp_ban
     """Conversion, order value and significance per variant."""
     t = Tables(spark, path)
     return op.results(t.tracking_events, t.shop_orders, experiment)
+
+
+def experiment_guardrails(spark: SparkSession, path: str, experiment: str = "hp_banner", variants=op.DEFAULT_VARIANTS) -> DataFrame:
+    """Hourly stop, pause or continue per treatment variant against control."""
+    t = Tables(spark, path)
+    return op.guardrails(op.hourly_guardrail_metrics(t.tracking_events, t.payments, experiment, variants))
