@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martflow.operators import inventory as op
 from martflow.sources import Tables
+from martflow.functions.core import ts
 
 AS_OF = "2025-07-01"
 
@@ -58,3 +59,9 @@ def reservation_kpis(spark: SparkSession, path: str) -> DataFrame:
 def stock_ledger(spark: SparkSession, path: str) -> DataFrame:
     """Running stock ledger per SKU and warehouse with mismatches flagged."""
     return op.stock_ledger(Tables(spark, path).domain_events)
+
+
+def reconcile_stock(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataFrame:
+    """Stored against active reservations, and system stock against physical counts."""
+    t = Tables(spark, path)
+    return op.reconcile_stock(t.stock_levels, t.domain_events, ts(as_of))
