@@ -65,3 +65,9 @@ def reconcile_stock(spark: SparkSession, path: str, as_of: str = AS_OF) -> DataF
     """Stored against active reservations, and system stock against physical counts."""
     t = Tables(spark, path)
     return op.reconcile_stock(t.stock_levels, t.domain_events, ts(as_of))
+
+
+def inventory_valuation(spark: SparkSession, path: str) -> DataFrame:
+    """On-hand stock value by FIFO, LIFO, weighted average and latest cost."""
+    t = Tables(spark, path)
+    return op.inventory_valuation(t.stock_levels, t.domain_events)
