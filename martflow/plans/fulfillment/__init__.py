@@ -18,3 +18,9 @@ def capacity_load(spark: SparkSession, path: str, capacity: int | dict = 500) ->
     """Hourly orders and items per warehouse against its capacity."""
     t = Tables(spark, path)
     return op.capacity_load(t.shop_orders, t.order_lines, capacity)
+
+
+def pick_batches(spark: SparkSession, path: str, orders_per_trip: int = 10, wave_hours: int = 1) -> DataFrame:
+    """Pick trips of open orders per warehouse and wave, summed per bin."""
+    t = Tables(spark, path)
+    return op.pick_batches(t.shop_orders, t.order_lines, t.stock_levels, orders_per_trip, wave_hours)
