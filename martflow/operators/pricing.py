@@ -296,3 +296,157 @@ def revalidate_carts(events: DataFrame, products: DataFrame, prices: DataFrame,
         (F.coalesce("available", F.lit(0)) < F.col("quantity")).alias("short_of_stock"),
         (~F.coalesce("sellable", F.lit(False))).alias("discontinued"),
     )
+
+
+RULE_TYPE = (
+    "struct<name:string,priority:int,kind:string,value:double,category:string,brand:string,"
+    "starts:timestamp,ends:timestamp,stop:boolean,max_discount:double>"
+)
+
+
+def rules_literal(rules) -> Column:
+    """Price rules (dicts) as one array literal, sorted by priority.
+
+    Rules are configuration: their number is fixed by whoever writes them,
+    not by the data, so they travel inside the expression.
+    """
+    items = []
+    for r in sorted(rules, key=lambda r: (r.get("priority", 0), r["name"])):
+        items.append(
+            F.struct(
+                F.lit(r["name"]).alias("name"),
+                F.lit(int(r.get("priority", 0))).alias("priority"),
+                F.lit(r["kind"]).alias("kind"),
+                F.lit(float(r["value"])).alias("value"),
+                F.lit(r.get("category")).cast("string").alias("category"),
+                F.lit(r.get("brand")).cast("string").alias("brand"),
+                (ts(r["starts"]) if r.get("starts") else F.lit(None).cast("timestamp")).alias("starts"),
+                (ts(r["ends"]) if r.get("ends") else F.lit(None).cast("timestamp")).alias("ends"),
+                F.lit(bool(r.get("stop", False))).alias("stop"),
+                F.lit(r.get("max_discount")).cast("double").alias("max_discount"),
+            )
+        )
+    return F.array(*items).cast(f"array<{RULE_TYPE}>") if items else F.array().cast(f"array<{RULE_TYPE}>")
+
+
+def apply_rules(price: Column, rules: Column) -> Column:
+    """Apply rules in order to a price: ``percent`` takes ``value`` percent
+    off, ``fixed`` takes ``value`` off, ``markup`` adds ``value`` percent; a
+    rule's cut is capped at ``max_discount``; a rule with ``stop`` ends the
+    chain.  Returns ``struct(price, applied)``; the price never goes below 0."""
+    init = F.struct(price.cast("double").alias("price"), F.lit(False).alias("stopped"), F.array().cast("array<string>").alias("applied"))
+
+    def step(acc, r):
+        p = acc["price"]
+        cut = (
+            F.when(r["kind"] == "percent", p * r["value"] / 100.0)
+            .when(r["kind"] == "fixed", r["value"])
+            .when(r["kind"] == "markup", -p * r["value"] / 100.0)
+            .otherwise(F.lit(0.0))
+        )
+        cut = F.when(r["max_discount"].isNotNull() & (cut > r["max_discount"]), r["max_discount"]).otherwise(cut)
+        new = F.struct(
+            F.greatest(p - cut, F.lit(0.0)).alias("price"), r["stop"].alias("stopped"), F.array_append(acc["applied"], r["name"]).alias("applied")
+        )
+        return F.when(acc["stopped"], acc).otherwise(new)
+
+    out = F.aggregate(rules, init, step)
+    return F.struct(out["price"].alias("price"), out["applied"].alias("applied"))
+
+
+def catalog_price_index(products: DataFrame, prices: DataFrame, as_of, rules, currency: str | None = None) -> DataFrame:
+    """Each live product's promoted price at ``as_of`` from catalog rules.
+
+    The product's global price version in force is the start; rules in force
+    at ``as_of`` whose category (top level) and brand match, or are open,
+    apply in priority order.  One row per product and currency, a map-only
+    step after the price lookup's single aggregate.
+    """
+    t = ts(as_of)
+    base = global_price_at(prices, as_of, currency)
+    p = products.filter(is_live(t)).select("product_id", top_category().alias("category"), "brand")
+    j = p.join(base, "product_id")
+    matching = F.filter(
+        rules_literal(rules),
+        lambda r: (r["starts"].isNull() | (r["starts"] <= t))
+        & (r["ends"].isNull() | (r["ends"] > t))
+        & (r["category"].isNull() | (r["category"] == F.col("category")))
+        & (r["brand"].isNull() | (r["brand"] == F.col("brand"))),
+    )
+    start = effective_price()
+    res = apply_rules(start, matching)
+    return j.select(
+        "product_id",
+        "currency",
+        money(start).alias("price"),
+        money(res["price"]).alias("promoted_price"),
+        money(start - res["price"]).alias("discount"),
+        res["applied"].alias("applied_rules"),
+    )
+
+
+# Stock bands by units free to sell, lowest first: (upper bound, percent change).
+STOCK_BANDS = ((5, 5.0), (20, 0.0), (200, -5.0))
+OVERSTOCK_CHANGE = -10.0
+# Demand bands by the share of stock already reserved: (lower bound, percent change), highest first.
+DEMAND_BANDS = ((0.5, 8.0), (0.2, 3.0))
+
+
+def dynamic_prices(
+    prices: DataFrame,
+    stock: DataFrame,
+    as_of,
+    rules=(),
+    stock_bands=STOCK_BANDS,
+    overstock_change: float = OVERSTOCK_CHANGE,
+    demand_bands=DEMAND_BANDS,
+    floor_at_cost: bool = True,
+) -> DataFrame:
+    """Prices adjusted by stock and demand bands, then by rules in priority order.
+
+    Free units (available less reserved, over all warehouses) pick a stock
+    band; the reserved share of stock picks a demand band; both changes are
+    percentages of the current price.  Rules (see :func:`apply_rules`) then
+    run in priority order.  With ``floor_at_cost`` no price goes below the
+    version's cost price.  Stock is reduced to one row per product before the
+    join with the price versions.
+    """
+    base = global_price_at_with_cost(prices, as_of)
+    s = stock.groupBy("product_id").agg(
+        F.sum(F.coalesce("quantity_available", F.lit(0))).alias("available"),
+        F.sum(F.coalesce("quantity_reserved", F.lit(0))).alias("reserved"),
+    )
+    j = base.join(s, "product_id", "left")
+    free = F.coalesce(F.col("available"), F.lit(0)) - F.coalesce(F.col("reserved"), F.lit(0))
+    stock_change = F.lit(float(overstock_change))
+    for upper, change in reversed(stock_bands):
+        stock_change = F.when(free < upper, F.lit(float(change))).otherwise(stock_change)
+    share = ratio("reserved", "available")
+    demand_change = F.lit(0.0)
+    for lower, change in reversed(demand_bands):
+        demand_change = F.when(share >= lower, F.lit(float(change))).otherwise(demand_change)
+    start = effective_price().cast("double")
+    banded = start * (1.0 + (stock_change + demand_change) / 100.0)
+    res = apply_rules(banded, rules_literal(rules))
+    final = res["price"]
+    if floor_at_cost:
+        final = F.when(F.col("cost_price").isNotNull(), F.greatest(final, F.col("cost_price").cast("double"))).otherwise(final)
+    return j.select(
+        "product_id",
+        "currency",
+        money(start).alias("price"),
+        free.cast("long").alias("free_units"),
+        stock_change.alias("stock_change_pct"),
+        demand_change.alias("demand_change_pct"),
+        money(banded).alias("banded_price"),
+        res["applied"].alias("applied_rules"),
+        money(final).alias("new_price"),
+    )
+
+
+def global_price_at_with_cost(prices: DataFrame, as_of) -> DataFrame:
+    """Each product's global version in force at ``as_of`` per currency, with its cost price."""
+    p = prices.filter(F.col("warehouse_id").isNull() & valid_at(ts(as_of)))
+    return p.groupBy("product_id", "currency").agg(
+        F.min_by(F.struct("base_price", "sale_price", "cost_price"), latest_version_order()).alias("v")
+    ).select("product_id", "currency", "v.*")

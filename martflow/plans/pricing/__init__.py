@@ -68,3 +68,32 @@ def campaign_report(spark: SparkSession, path: str) -> DataFrame:
 def issue_coupons(spark: SparkSession, path: str, promotion: str = "summer-sale", secret: str = "change-me") -> DataFrame:
     """One unique, reproducible coupon code per consenting active customer."""
     return promo.issue_coupons(Tables(spark, path).shoppers, promotion, secret)
+
+
+# Example catalog rules: a summer sale on electronics capped at 500,000, a
+# brand promotion that ends the chain, and a clearance that has not started yet.
+CATALOG_RULES = (
+    {"name": "summer-electronics", "priority": 1, "kind": "percent", "value": 10, "category": "Electronics",
+     "starts": "2025-06-01", "ends": "2025-08-01", "max_discount": 500_000},
+    {"name": "qorvex-week", "priority": 2, "kind": "fixed", "value": 20_000, "brand": "Qorvex",
+     "starts": "2025-06-25", "ends": "2025-07-08", "stop": True},
+    {"name": "books-clearance", "priority": 3, "kind": "percent", "value": 25, "category": "Books", "starts": "2025-09-01"},
+    {"name": "fashion-markdown", "priority": 4, "kind": "percent", "value": 5, "category": "Fashion"},
+)
+# Example repricing rules after the stock and demand bands.
+REPRICING_RULES = (
+    {"name": "round-down-2pct", "priority": 1, "kind": "percent", "value": 2},
+    {"name": "loyalty-fixed", "priority": 2, "kind": "fixed", "value": 1_000, "category": None},
+)
+
+
+def catalog_price_index(spark: SparkSession, path: str, as_of: str = AS_OF, rules=CATALOG_RULES) -> DataFrame:
+    """Promoted price per live product at ``as_of`` from catalog rules."""
+    t = Tables(spark, path)
+    return op.catalog_price_index(t.catalog_products, t.price_list, as_of, rules)
+
+
+def dynamic_price_rules(spark: SparkSession, path: str, as_of: str = AS_OF, rules=REPRICING_RULES) -> DataFrame:
+    """New price per product and currency from stock and demand bands, then rules."""
+    t = Tables(spark, path)
+    return op.dynamic_prices(t.price_list, t.stock_levels, as_of, rules)
