@@ -37,7 +37,12 @@ def _append_new(batch: DataFrame, store: str, slim: DataFrame, partition: str) -
     seen = stored(batch.sparkSession, store, ["event_id"])
     fresh = slim if seen is None else slim.join(seen, "event_id", "left_anti")
     fresh = fresh.persist()
-    fresh.write.mode("append").partitionBy(partition).parquet(store)
+    # A few files per day and batch instead of one per task and day: rows of a
+    # day spread over (shuffle partitions / 8) writers, keyed by event id.
+    spark = batch.sparkSession
+    writers = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
+    spread = F.pmod(F.xxhash64("event_id"), F.lit(writers))
+    fresh.repartition(partition, spread).write.mode("append").partitionBy(partition).parquet(store)
     return fresh
 
 
@@ -89,7 +94,8 @@ def run_live_metrics(stream: DataFrame, store: str, out: str, checkpoint: str, t
         days = _days(fresh)
         if days:
             facts = batch.sparkSession.read.parquet(store).filter(F.col("day").isin(days))
-            write_partitions(daily_metrics(facts).withColumn("d", F.col("day")), out, ["d"])
+            # One row per day: one file per day partition.
+            write_partitions(daily_metrics(facts).withColumn("d", F.col("day")).repartition("d"), out, ["d"])
         fresh.unpersist()
 
     (
@@ -181,7 +187,8 @@ def run_metric_alerts(
         look = sorted(set(span) | {x - datetime.timedelta(days=1) for x in span})
         alerts = window_alerts(tr.filter(F.col("day").isin(look)), pa.filter(F.col("day").isin(span)))
         alerts = alerts.withColumn("d", F.to_date("window_start")).filter(F.col("d").isin(span))
-        write_partitions(alerts, out, ["d"])
+        # At most 96 windows a day: one file per day partition.
+        write_partitions(alerts.repartition("d"), out, ["d"])
 
     def tracking_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = _append_new(batch, tracking_store, tracking_facts(batch), "day")
