@@ -78,3 +78,16 @@ def search_ranking(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     t = Tables(spark, path)
     postings = op.build_postings(t.catalog_products)
     return op.rank_products(postings, op.logged_queries(t.tracking_events), t.stock_levels, t.tracking_events, k)
+
+
+def index_drift(
+    spark: SparkSession, path: str, as_of: str = AS_OF, index: str | None = None, indexed_at: str = "2024-10-01"
+) -> DataFrame:
+    """Missing, orphaned and stale documents of a stored index against what the
+    catalog says should be indexed at ``as_of``.
+
+    ``index`` names a stored index snapshot; without one, the index as it was
+    built at ``indexed_at`` is written as a snapshot first and checked.
+    """
+    stored = spark.read.parquet(index) if index else build_search_documents(spark, path, indexed_at)
+    return op.index_drift(stored, _documents(spark, path, as_of))
