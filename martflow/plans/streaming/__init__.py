@@ -102,3 +102,8 @@ def resequence_events(spark: SparkSession, path: str, root: str | None = None) -
     stored = spark.read.parquet(f"{root}/deliveries")
     stored.filter(F.col("disposition") == "dead_letter").write.mode("errorifexists").parquet(f"{root}/dead_letters")
     return stored
+
+
+def replay_dead_letters(spark: SparkSession, path: str, max_attempts: int = 3) -> DataFrame:
+    """Status of every dead-lettered service event: skipped, resolved, retryable or exhausted."""
+    return ingest.replay_dead_letters(Tables(spark, path).domain_events, max_attempts)
