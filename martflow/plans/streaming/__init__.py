@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.operators import search as search_op
 from martflow.sources import Tables, scratch_dir
-from martflow.streaming import ingest, live, sequence
+from martflow.streaming import documents, ingest, live, sequence
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -107,3 +108,15 @@ def resequence_events(spark: SparkSession, path: str, root: str | None = None) -
 def replay_dead_letters(spark: SparkSession, path: str, max_attempts: int = 3) -> DataFrame:
     """Status of every dead-lettered service event: skipped, resolved, retryable or exhausted."""
     return ingest.replay_dead_letters(Tables(spark, path).domain_events, max_attempts)
+
+
+def maintain_search_documents(spark: SparkSession, path: str, root: str | None = None, as_of: str = "2024-07-01") -> DataFrame:
+    """Search documents built at ``as_of`` and then kept current from the
+    product, price and stock events of the service feed, stale sequence
+    numbers ignored."""
+    root = _dirs(spark, "search_documents", root)
+    t = Tables(spark, path)
+    docs = search_op.build_documents(t.catalog_products, t.price_list, t.stock_levels, t.product_reviews, as_of)
+    documents.seed_store(docs, f"{root}/store")
+    documents.run_document_updates(t.stream("domain_events"), f"{root}/store", f"{root}/staging", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/store").drop("bucket")
