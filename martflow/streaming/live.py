@@ -85,6 +85,22 @@ def _days(df: DataFrame) -> list:
     return [r[0] for r in df.select("day").distinct().collect()]
 
 
+def _month_days(days) -> list:
+    """Every day of the months that contain ``days``.
+
+    The small derived outputs (daily metrics, alerts) are partitioned by
+    month: a touched day rewrites its month, which keeps those outputs to a
+    dozen partitions a year instead of hundreds of one-row files.
+    """
+    out = set()
+    for m in {d.replace(day=1) for d in days}:
+        d = m
+        while d.month == m.month:
+            out.add(d)
+            d += datetime.timedelta(days=1)
+    return sorted(out)
+
+
 def run_live_metrics(stream: DataFrame, store: str, out: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Keep daily live metrics current; the default trigger refreshes every 30 seconds
     (``availableNow`` processes what is there and stops)."""
@@ -93,9 +109,10 @@ def run_live_metrics(stream: DataFrame, store: str, out: str, checkpoint: str, t
         fresh = _append_new(batch, store, tracking_facts(batch), "day")
         days = _days(fresh)
         if days:
-            facts = batch.sparkSession.read.parquet(store).filter(F.col("day").isin(days))
-            # One row per day: one file per day partition.
-            write_partitions(daily_metrics(facts).withColumn("d", F.col("day")).repartition("d"), out, ["d"])
+            span = _month_days(days)
+            facts = batch.sparkSession.read.parquet(store).filter(F.col("day").isin(span))
+            daily = daily_metrics(facts).withColumn("m", F.trunc("day", "month"))
+            write_partitions(daily.repartition("m"), out, ["m"])
         fresh.unpersist()
 
     (
@@ -171,13 +188,14 @@ def run_metric_alerts(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> None:
-    """Both feeds as streams; each batch recomputes the alerts of the days it touched
-    (and the next day, whose first window compares with this day's last)."""
+    """Both feeds as streams; each batch recomputes the alerts of the months it
+    touched (with the next day, whose first window compares with this day's
+    last)."""
 
     def recompute(spark: SparkSession, days: list) -> None:
         if not days:
             return
-        span = sorted(set(days) | {x + datetime.timedelta(days=1) for x in days})
+        span = _month_days(set(days) | {x + datetime.timedelta(days=1) for x in days})
         tr = stored(spark, tracking_store, ["event_type", "revenue", "occurred_at", "results", "day"])
         pa = stored(spark, payment_store, ["status", "occurred_at", "day"])
         if tr is None:
@@ -186,9 +204,8 @@ def run_metric_alerts(
             pa = spark.createDataFrame([], "status string, occurred_at timestamp, day date")
         look = sorted(set(span) | {x - datetime.timedelta(days=1) for x in span})
         alerts = window_alerts(tr.filter(F.col("day").isin(look)), pa.filter(F.col("day").isin(span)))
-        alerts = alerts.withColumn("d", F.to_date("window_start")).filter(F.col("d").isin(span))
-        # At most 96 windows a day: one file per day partition.
-        write_partitions(alerts.repartition("d"), out, ["d"])
+        alerts = alerts.filter(F.to_date("window_start").isin(span)).withColumn("m", F.trunc(F.to_date("window_start"), "month"))
+        write_partitions(alerts.repartition("m"), out, ["m"])
 
     def tracking_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = _append_new(batch, tracking_store, tracking_facts(batch), "day")
