@@ -76,7 +76,9 @@ def search_ranking(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     """Top ``k`` products for every query customers searched, by field-weighted
     BM25 with synonyms, a phrase bonus and stock and popularity boosts."""
     t = Tables(spark, path)
-    postings = op.build_postings(t.catalog_products)
+    # The term index is written once and read back: ranking reads it three
+    # times (document count, field lengths, matches).
+    postings = write_snapshot(op.build_postings(t.catalog_products), scratch_dir(spark, "search_postings"))
     return op.rank_products(postings, op.logged_queries(t.tracking_events), t.stock_levels, t.tracking_events, k)
 
 
