@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,11 +70,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder for one run of ``job`` under the shared
-    checkpoint folder; the job's writer creates it."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-    parent = f"{root}/martflow/{job}"
-    if "://" not in parent:
-        os.makedirs(parent, exist_ok=True)
+    checkpoint folder.
+
+    Its parent is created through the Hadoop file system that serves the path,
+    so it exists where every executor looks for it.
+    """
+    parent = f"{checkpoint_root(spark)}/martflow/{job}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(parent)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(path)
     return f"{parent}/{uuid.uuid4().hex}"
