@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm.tokens import encode_texts, tokenizer_path
+from martflow.llm.tokens import encoder, tokenizer_path
 from martflow.sources import Tables, scratch_dir
 
 CAPACITY = 1024
@@ -29,8 +29,8 @@ def cut_pieces(text: Column, path: str, capacity: int = CAPACITY, end_id: int =
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             offsets, rows = [0], []
-            for raw in encode_texts(path, batch.to_pylist()):
-                raw += end_id.to_bytes(4, "little")
+            for ids in encoder(path).encode(batch):
+                raw = ids.tobytes() + end_id.to_bytes(4, "little")
                 n = len(raw) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 for i, (a, b) in enumerate(zip(edges, edges[1:])):

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.tokens import encode_texts, encoder, tokenizer_path
+from martflow.llm.tokens import encoder, tokenizer_path
 from martflow.sources import Tables, scratch_dir
 
 PIECES = "piece_bpe_32k.model"
@@ -71,13 +71,12 @@ def measure(text: Column, path: str) -> Column:
 
     @F.arrow_udf(f"struct<{schema}>")
     def measures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder(path)
         fallback = byte_tokens(path)
         names = [x.split()[0] for x in MEASURES.split(", ")]
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
             rows = []
-            for text, raw in zip(texts, encode_texts(path, texts)):
+            for text, ids in zip(texts, encoder(path).encode(batch)):
                 words = _WORD.findall(text)
                 rows.append(
                     (
@@ -86,7 +85,7 @@ def measure(text: Column, path: str) -> Column:
                         sum(map(text.count, SYMBOLS)),
                         repeated_lines(text),
                         repeated_words(words),
-                        *fertility(text, np.frombuffer(raw, dtype="<u4"), fallback),
+                        *fertility(text, ids, fallback),
                     )
                 )
             kinds = [pa.int64()] * 5 + [pa.float64()] * 3

@@ -11,38 +11,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.tokens import encode_texts, tokenizer_path
+from martflow.llm.tokens import encoder, tokenizer_path
 from martflow.llm.vbyte import pack, unpack
 from martflow.sources import Tables, scratch_dir
 
 END_ID = 2
+BLOCK_TOKENS = 1 << 20
 
 
-def _with_end(path: str, texts: list[str | None], end_id: int) -> Iterator[np.ndarray]:
-    for raw in encode_texts(path, texts):
-        yield np.append(np.frombuffer(raw, dtype="<u4"), np.uint32(end_id))
+def encode_block(docs: list[np.ndarray]) -> tuple[bytes, bytes, bytes]:
+    """The block's ids by falling frequency, and its documents as packed ranks."""
+    ids, rank, count = np.unique(np.concatenate(docs), return_inverse=True, return_counts=True)
+    order = np.argsort(-count, kind="stable")
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
+    return ids[order].astype("<u4").tobytes(), *pack(place[rank])
 
 
-def _batches(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    for at in range(0, batch.num_rows, rows):
-        yield batch.slice(at, rows)
-
-
-def token_frequencies(docs: DataFrame, path: str, text: str = "text", end_id: int = END_ID) -> DataFrame:
-    """(``id``, ``n``) over all texts, each closed by ``end_id``; one row per id seen."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, dtype=np.int64)
-        for big in batches:
-            for batch in _batches(big):
-                for ids in _with_end(path, batch[0].to_pylist(), end_id):
-                    n = np.bincount(ids, minlength=len(seen))
-                    n[: len(seen)] += seen
-                    seen = n
-        ids = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"id": ids, "n": seen[ids]})
-
-    return docs.select(text).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+def decode_block(ranked: bytes, control: bytes, data: bytes, sizes: list[int]) -> list[np.ndarray]:
+    ids = np.frombuffer(ranked, dtype="<u4")[unpack(control, data, sum(sizes))]
+    return np.split(ids, np.cumsum(sizes)[:-1])
 
 
 def write_token_files(
@@ -53,76 +41,75 @@ def write_token_files(
     text: str = "text",
     end_id: int = END_ID,
 ) -> None:
-    """Tokenize whole texts and write them under ``folder``, in ascending ``key`` order.
+    """Tokenize whole texts and write them to ``folder``, in ascending ``key`` order.
+
+    Each row is a block of documents with about ``BLOCK_TOKENS`` ids: ``part`` and
+    ``begin`` (its place in the part), the ``keys`` and ``sizes`` of its documents,
+    ``ranked`` (the ids that occur, commonest first) and the control and data bytes
+    of the documents, each id stored as its rank.  So the 256 commonest ids of a
+    block take one byte, and a block can be read on its own.
 
-    ``folder/ranks`` lists the ids by falling frequency; a token is stored as its
-    rank, so the 256 commonest take one byte.  ``folder/documents`` has a row per
-    document: ``part`` and ``begin`` (its place in the part), ``n_tokens``, and
-    the control and data bytes.  A null text is empty and holds the end id alone;
-    null keys come first; rows with equal keys are all kept, side by side.
+    A null text is empty and holds the end id alone; null keys come first; rows with
+    equal keys are all kept, side by side.
     """
-    spark = docs.sparkSession
-    order = Window.orderBy(F.desc("n"), "id")
-    # One row per vocabulary entry at most.
-    ranks = token_frequencies(docs, path, text, end_id).withColumn("rank", F.row_number().over(order) - 1)
-    ranks.coalesce(1).write.parquet(f"{folder}/ranks")
-    by_rank = _ids_by_rank(spark, folder)
-    rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, dtype="<u4")
-    rank_of[by_rank] = np.arange(len(by_rank), dtype="<u4")
+    fields = ["part", "begin", "keys", "sizes", "ranked", "control", "data"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, begin = TaskContext.get().partitionId(), 0
-        for big in batches:
-            for batch in _batches(big):
-                sizes, begins, packed = [], [], []
-                for ids in _with_end(path, batch[1].to_pylist(), end_id):
-                    begins.append(begin)
-                    sizes.append(len(ids))
-                    packed.append(pack(rank_of[ids]))
-                    begin += len(ids)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch[0],
-                        pa.array([part] * len(sizes), pa.int32()),
-                        pa.array(begins, pa.int64()),
-                        pa.array(sizes, pa.int64()),
-                        pa.array([c for c, _ in packed], pa.binary()),
-                        pa.array([d for _, d in packed], pa.binary()),
-                    ],
-                    [key, "part", "begin", "n_tokens", "control", "data"],
-                )
+        keys, held, size = [], [], 0
+
+        def block() -> pa.RecordBatch:
+            row = (part, begin, keys, [len(d) for d in held], *encode_block(held))
+            kinds = [pa.int32(), pa.int64(), pa.list_(kind), pa.list_(pa.int64()), *[pa.binary()] * 3]
+            return pa.RecordBatch.from_arrays([pa.array([x], k) for x, k in zip(row, kinds)], fields)
+
+        for batch in batches:
+            kind = batch.schema.field(0).type
+            for doc, ids in zip(batch[0].to_pylist(), encoder(path).encode(batch[1])):
+                keys.append(doc)
+                held.append(np.append(ids, np.uint32(end_id)))
+                size += len(held[-1])
+                if size >= BLOCK_TOKENS:
+                    yield block()
+                    keys, held, begin, size = [], [], begin + size, 0
+        if held:
+            yield block()
 
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, part int, begin long, n_tokens long, control binary, data binary"
+    schema = f"part int, begin long, keys array<{kind}>, sizes array<long>, ranked binary, control binary, data binary"
     ordered = docs.select(key, text).repartitionByRange(key).sortWithinPartitions(key)
-    ordered.mapInArrow(encode, schema).write.parquet(f"{folder}/documents")
+    ordered.mapInArrow(encode, schema).write.parquet(folder)
 
 
-def _ids_by_rank(spark: SparkSession, folder: str) -> np.ndarray:
-    rows = spark.read.parquet(f"{folder}/ranks").orderBy("rank").select("id").collect()
-    return np.array([r.id for r in rows], dtype="<u4")
-
-
-def read_token_files(spark: SparkSession, folder: str, use: Callable[[np.ndarray], object], kind: str) -> DataFrame:
-    """Read every document back, with ``start``, the tokens of all documents before
-    it, and ``value``: what ``use`` makes of its token ids, of Spark type ``kind``."""
-    by_rank = _ids_by_rank(spark, folder)
-
-    @F.arrow_udf(kind)
-    def decode(control: pa.Array, data: pa.Array, count: pa.Array) -> pa.Array:
-        rows = zip(control.to_pylist(), data.to_pylist(), count.to_pylist())
-        return pa.array([use(by_rank[unpack(c, d, n)]) for c, d, n in rows])
-
-    docs = spark.read.parquet(f"{folder}/documents")
+def read_token_files(
+    spark: SparkSession, folder: str, use: Callable[[np.ndarray], object], kind: str, key: str = "doc_id"
+) -> DataFrame:
+    """Read every document back: ``key``, ``start`` (the tokens of all documents before
+    it), ``n_tokens`` and ``value``: what ``use`` makes of its ids, of Spark type ``kind``."""
+    blocks = spark.read.parquet(folder)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = docs.groupBy("part").agg(F.sum("n_tokens").alias("_n"))
+    tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x)
+    parts = blocks.groupBy("part").agg(F.sum(tokens).alias("_n"))
     parts = parts.select("part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return (
-        docs.withColumn("value", decode("control", "data", "n_tokens"))
-        .join(parts, "part")
-        .withColumn("start", F.col("_before") + F.col("begin"))
-        .drop("part", "begin", "control", "data", "_before")
-    )
+
+    field = blocks.schema["keys"].dataType.elementType.simpleString()
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, begin, keys, sizes, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                rows = {
+                    "part": pa.array([part] * len(keys), pa.int32()),
+                    "begin": begin + np.cumsum(sizes) - sizes,
+                    key: pa.array(keys, batch.schema.field("keys").type.value_type),
+                    "n_tokens": sizes,
+                    "value": [use(ids) for ids in decode_block(*packed, sizes)],
+                }
+                yield pa.RecordBatch.from_pydict(rows)
+
+    schema = f"part int, begin long, `{key}` {field}, n_tokens long, value {kind}"
+    docs = blocks.select("part", "begin", "keys", "sizes", "ranked", "control", "data").mapInArrow(decode, schema)
+    start = F.col("_before") + F.col("begin")
+    return docs.join(parts, "part").select(key, start.alias("start"), "n_tokens", "value")
 
 
 def checksum(ids: np.ndarray) -> int:

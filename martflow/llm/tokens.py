@@ -5,10 +5,12 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
@@ -16,8 +18,9 @@ from pyspark.sql.functions import arrow_udf
 from martflow.sources import Tables
 
 BYTE_BPE = "byte_bpe_50k.json"
-BATCH_CHARS = 1 << 20
-MEMO_PIECES = 400_000
+BATCH_BYTES = 8 << 20
+SEGMENT_CHARS = 1 << 20
+MEMO_PIECES = 800_000
 MEMO_CHARS = 64
 
 # A byte-level tokenizer never joins what stands before a single space with what
@@ -25,13 +28,17 @@ MEMO_CHARS = 64
 _PIECE = re.compile(r" ?\S+(?:(?! \S)\s+\S*)*|\s+\S*(?:(?! \S)\s+\S*)*")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
+# A space beside other white space or at an end of the text, or a zero byte.
+_SPACE = r"[\x09-\x0D\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_IRREGULAR = rf"(?:^|{_SPACE}) | (?:{_SPACE}|$)|\x00"
+
 
 def tokenizer_path(name: str = BYTE_BPE, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def segments(text: str, size: int = BATCH_CHARS) -> Iterator[str]:
+def segments(text: str, size: int = SEGMENT_CHARS) -> Iterator[str]:
     """A text in parts of about ``size`` characters, cut at safe boundaries only."""
     start = 0
     while len(text) - start > size:
@@ -43,26 +50,23 @@ def segments(text: str, size: int = BATCH_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def byte_batches(texts: Iterable[str | None]) -> Iterator[list[tuple[int, str]]]:
-    """(row, part) of all texts in batches of about equal length."""
-    batch, held = [], 0
-    for row, text in enumerate(texts):
-        for part in segments(text or ""):
-            batch.append((row, part))
-            held += len(part)
-            if held >= BATCH_CHARS:
-                yield batch
-                batch, held = [], 0
-    if batch:
-        yield batch
+def byte_slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:
+    """The array in runs of rows that hold about ``size`` bytes of text each."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        held = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, held + size, side="right")))
+        yield texts.slice(at, to - at)
+        at = to
 
 
 class ByteLevelEncoder:
     """A byte-level BPE file of the ``tokenizers`` library.
 
-    Short pieces between safe boundaries repeat, so their ids are remembered (up
-    to ``MEMO_PIECES``); all others are encoded in one batch.  The ids equal those
-    of the library for the whole text, without added tokens.
+    Texts are cut into pieces at safe boundaries.  Most pieces repeat, so each
+    distinct one is encoded once per batch and short ones are remembered.  The ids
+    equal those of the library for the whole text, without added tokens.
     """
 
     def __init__(self, path: str):
@@ -72,23 +76,50 @@ class ByteLevelEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[int, bytes]]:
-        """(row, little-endian uint32 ids) of consecutive parts of the texts."""
-        for batch in byte_batches(texts):
-            if len(self.memo) > MEMO_PIECES:
-                self.memo.clear()
-            pieces = [_PIECE.findall(part) for _, part in batch]
-            new = list({p for ps in pieces for p in ps if p not in self.memo})
-            self.memo.update(zip(new, self._ids(new)))
-            for (row, _), ps in zip(batch, pieces):
-                yield row, b"".join(map(self.memo.__getitem__, ps))
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text, in order; null is an empty text."""
+        for part in byte_slices(texts):
+            part = pc.fill_null(part, "")
+            odd = pc.match_substring_regex(part, _IRREGULAR).to_numpy(zero_copy_only=False)
+            odd |= pc.binary_length(part).to_numpy(zero_copy_only=False) > BATCH_BYTES
+            regular = self._by_words(part.filter(pa.array(~odd)))
+            for row in range(len(part)):
+                yield self._by_segments(part[row].as_py()) if odd[row] else next(regular)
+
+    def _by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Texts in which every space is a safe boundary, cut and counted by Arrow."""
+        pieces = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+        coded = pieces.flatten().dictionary_encode()
+        known = self._known(coded.dictionary.to_pylist())
+        flat = np.frombuffer(b"".join(known), dtype="<u4")
+        size = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
+        start = np.cumsum(size) - size
+        code = coded.indices.to_numpy()
+        last = np.append(0, np.cumsum(size[code]))
+        offsets = pieces.offsets.to_numpy()
+        for a, b in zip(offsets, offsets[1:]):
+            words = code[a:b]
+            n = size[words]
+            yield flat[np.repeat(start[words] - (last[a:b] - last[a]), n) + np.arange(last[b] - last[a])]
+
+    def _by_segments(self, text: str) -> np.ndarray:
+        """A text with other white space, or a very long one, part by part."""
+        parts = [b"".join(self._known(_PIECE.findall(part))) for part in segments(text)]
+        return np.frombuffer(b"".join(parts), dtype="<u4")
+
+    def _known(self, pieces: list[str]) -> list[bytes]:
+        memo = self.memo
+        new = [p for p in dict.fromkeys(pieces) if p not in memo]
+        batch = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        memo.update(zip(new, (array("I", e.ids).tobytes() for e in batch)))
+        known = [memo[p] for p in pieces]
+        if len(memo) > MEMO_PIECES:
+            self.memo = {p: ids for p, ids in zip(pieces, known) if len(p) <= MEMO_CHARS}
+        else:
             for p in new:
                 if len(p) > MEMO_CHARS:
-                    del self.memo[p]
-
-    def _ids(self, pieces: list[str]) -> Iterator[bytes]:
-        for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False):
-            yield np.array(e.ids, dtype="<u4").tobytes()
+                    del memo[p]
+        return known
 
 
 class WholeTextEncoder:
@@ -107,9 +138,9 @@ class WholeTextEncoder:
             model = Tokenizer.from_file(path)
             self.ids = lambda text: model.encode(text, add_special_tokens=False).ids
 
-    def encode(self, texts: Iterable[str | None]) -> Iterator[tuple[int, bytes]]:
-        for row, text in enumerate(texts):
-            yield row, np.array(self.ids(text or ""), dtype="<u4").tobytes()
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for text in texts:
+            yield np.array(self.ids(text.as_py() or ""), dtype="<u4")
 
 
 @functools.lru_cache(maxsize=4)
@@ -124,18 +155,6 @@ def encoder(path: str) -> ByteLevelEncoder | WholeTextEncoder:
     return WholeTextEncoder(path)
 
 
-def encode_texts(path: str, texts: list[str | None]) -> Iterator[bytes]:
-    """The ids of each text as little-endian uint32, in order."""
-    parts, at = [], 0
-    for row, ids in encoder(path).encode(texts):
-        while at < row:
-            yield b"".join(parts)
-            parts, at = [], at + 1
-        parts.append(ids)
-    if texts:
-        yield b"".join(parts)
-
-
 def token_count(text: str | Column, path: str) -> Column:
     """The number of tokens of each whole text; null and empty texts have none.
 
@@ -146,10 +165,7 @@ def token_count(text: str | Column, path: str) -> Column:
     @arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            n = np.zeros(len(texts), dtype=np.int64)
-            for row, ids in encoder(path).encode(t.as_py() for t in texts):
-                n[row] += len(ids) // 4
-            yield pa.array(n)
+            yield pa.array([len(ids) for ids in encoder(path).encode(texts)], pa.int64())
 
     return count(text)
 
