@@ -20,7 +20,7 @@ from martflow.sources import Tables
 BYTE_BPE = "byte_bpe_50k.json"
 BATCH_BYTES = 8 << 20
 SEGMENT_CHARS = 1 << 20
-MEMO_PIECES = 800_000
+MEMO_PIECES = 500_000
 MEMO_CHARS = 64
 
 # A byte-level tokenizer never joins what stands before a single space with what
@@ -88,7 +88,10 @@ class ByteLevelEncoder:
 
     def _by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Texts in which every space is a safe boundary, cut and counted by Arrow."""
-        pieces = pc.split_pattern(pc.replace_substring(texts, " ", "\0 "), "\0")
+        cut = pc.replace_substring(texts, " ", "\0 ")
+        # Letters also end before these marks, so a word is one piece with and without them.
+        cut = pc.replace_substring_regex(cut, r"([A-Za-z])([.,;:!?])", "\\1\0\\2")
+        pieces = pc.split_pattern(cut, "\0")
         coded = pieces.flatten().dictionary_encode()
         known = self._known(coded.dictionary.to_pylist())
         flat = np.frombuffer(b"".join(known), dtype="<u4")
