@@ -140,17 +140,17 @@ def guardrails(
     metrics: DataFrame,
     control: str = "control",
     min_checkouts: int = 20,
-    max_error_increase: float = 0.05,
-    max_latency_ratio: float = 1.3,
-    max_payment_failure_increase: float = 0.05,
+    max_error_ratio: float = 2.0,
+    max_added_latency_ms: float = 200.0,
+    max_payment_failure_increase: float = 0.01,
 ) -> DataFrame:
     """Each treatment hour against control in the same hour.
 
-    ``stop`` when the checkout error rate exceeds control's by more than
-    ``max_error_increase`` (with at least ``min_checkouts`` attempts in both),
-    or the payment failure rate by more than ``max_payment_failure_increase``;
-    ``pause`` when search latency passes ``max_latency_ratio`` times
-    control's; else ``continue``.  ``first_stop`` marks the first stopping
+    ``stop`` when the checkout error rate exceeds ``max_error_ratio`` times
+    control's (with at least ``min_checkouts`` attempts in both), or the search
+    latency control's by more than ``max_added_latency_ms``; ``pause`` when the
+    payment failure rate exceeds control's by more than
+    ``max_payment_failure_increase``; else ``continue``.  ``first_stop`` marks the first stopping
     hour of each variant: the point at which the experiment is halted.
     """
     c = metrics.filter(F.col("variant") == control).select(
@@ -173,10 +173,10 @@ def guardrails(
     j = t.join(c, "hour", "left")
     enough = (F.col("checkouts") >= min_checkouts) & (F.coalesce("c_checkouts", F.lit(0)) >= min_checkouts)
     enough_pay = (F.col("payments") >= min_checkouts) & (F.coalesce("c_payments", F.lit(0)) >= min_checkouts)
-    err = enough & (F.col("error_rate") - F.col("control_error_rate") > max_error_increase)
+    err = enough & (F.col("error_rate") > F.col("control_error_rate") * max_error_ratio)
     payf = enough_pay & (F.col("payment_failure_rate") - F.col("control_payment_failure_rate") > max_payment_failure_increase)
-    slow = F.coalesce(F.col("latency_p95") > F.col("control_latency_p95") * max_latency_ratio, F.lit(False))
-    action = F.when(F.coalesce(err | payf, F.lit(False)), "stop").when(slow, "pause").otherwise("continue")
+    slow = F.coalesce(F.col("latency_p95") > F.col("control_latency_p95") + max_added_latency_ms, F.lit(False))
+    action = F.when(F.coalesce(err, F.lit(False)) | slow, "stop").when(F.coalesce(payf, F.lit(False)), "pause").otherwise("continue")
     out = j.select(
         "hour", "variant", "error_rate", "control_error_rate", "latency_p95", "control_latency_p95",
         "payment_failure_rate", "control_payment_failure_rate", action.alias("action"),

@@ -3,7 +3,7 @@ seller payouts and redaction of stored gateway responses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.core import distinct_lines, half_up, is_revenue, money, ratio, top_category, ts
@@ -207,19 +207,24 @@ def velocity_flags(
 def redact_gateway_responses(payments: DataFrame) -> DataFrame:
     """Mask ``card.last4`` in stored gateway responses.
 
-    The response is parsed to check that ``card.last4`` is a JSON string;
-    only then is that value replaced in the text, so every other key and
-    value stays byte-for-byte as stored.
+    The response is parsed and the value replaced at its path, so braces inside
+    texts, nested objects and other ``card`` objects can neither hide the digits
+    nor be masked by mistake.  Responses without a text at ``card.last4`` are
+    returned as stored; those that don't parse as an object become null.
     """
     v = F.try_parse_json("gateway_response")
     is_obj = F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
     has_last4 = F.schema_of_variant(F.try_variant_get(v, "$.card.last4", "variant")) == "STRING"
-    pattern = r'("card"\s*:\s*\{[^{}]*?"last4"\s*:\s*)"(?:[^"\\]|\\.)*"'
-    masked = F.regexp_replace("gateway_response", pattern, '$1"****"')
+
+    def replaced(path: str, key: str, value: Column) -> Column:
+        fields = F.try_variant_get(v, path, "map<string,variant>")
+        return F.to_variant_object(F.transform_values(fields, lambda k, x: F.when(k == key, value).otherwise(x)))
+
+    masked = replaced("$", "card", replaced("$.card", "last4", F.parse_json(F.lit('"****"'))))
     ok = F.coalesce(is_obj, F.lit(False))
     hit = ok & F.coalesce(has_last4, F.lit(False))
     return payments.select(
         "payment_id",
-        F.when(hit, masked).when(ok, F.col("gateway_response")).alias("gateway_response_masked"),
+        F.when(hit, F.to_json(masked)).when(ok, F.col("gateway_response")).alias("gateway_response_masked"),
         hit.alias("was_masked"),
     )

@@ -177,8 +177,10 @@ def cart_abandonment(events: DataFrame, timeout_hours: int = 24) -> DataFrame:
 
     The purchase lookup is a bucketed interval join: carts and purchases meet
     on (visitor, time bucket) with the purchase copied into its bucket and the
-    one before, so only purchases near a cart are ever compared with it.
+    one before, so only purchases near a cart are ever compared with it.  Buckets
+    are whole days and never shorter than the timeout.
     """
+    days = max(1, -(-timeout_hours // 24))
     ev = clean_events(events)
     adds = ev.filter((F.col("event_type") == "add_to_cart") & F.col("session_id").isNotNull())
     carts = adds.groupBy("session_id").agg(
@@ -193,7 +195,7 @@ def cart_abandonment(events: DataFrame, timeout_hours: int = 24) -> DataFrame:
         F.when(F.col("user_id").isNotNull(), F.concat(F.lit("u:"), F.col("user_id").cast("string"))).otherwise(
             F.concat(F.lit("s:"), F.col("session_id"))
         ),
-    ).withColumn("bucket", _day_bucket("first_add_at", 1))
+    ).withColumn("bucket", _day_bucket("first_add_at", days))
     purchases = ev.filter(F.col("event_type") == "purchase").select(
         F.explode(
             F.array_compact(
@@ -205,7 +207,7 @@ def cart_abandonment(events: DataFrame, timeout_hours: int = 24) -> DataFrame:
         ).alias("visitor"),
         F.col("occurred_at").alias("bought_at"),
     )
-    purchases = purchases.withColumn("b0", _day_bucket("bought_at", 1)).select(
+    purchases = purchases.withColumn("b0", _day_bucket("bought_at", days)).select(
         "visitor", "bought_at", F.explode(F.array(F.col("b0"), F.col("b0") - 1)).alias("bucket")
     )
     limit = F.make_dt_interval(F.lit(0), F.lit(timeout_hours))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.core import dedupe_by_id, norm_type, seconds_between, ts
+from martflow.functions.core import dedupe_by_id, norm_type, ratio, seconds_between, ts
 
 HOUR_US = 3_600_000_000
 
@@ -165,3 +165,81 @@ def feed_health(tracking: DataFrame, domain: DataFrame, percentile: float = 0.95
         "lag_p95_seconds",
         "lag_max_seconds",
     )
+
+
+ALERT_METRICS = ("payment_failure_rate", "cancellation_rate", "orders")
+
+
+def evaluate_alerts(rules: DataFrame, payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every window in which a rule's metric lies strictly beyond its threshold.
+
+    ``rules`` is a small table of ``rule_id``, ``metric``, ``window_minutes``,
+    ``comparison`` (above or below), ``threshold`` and ``severity``.  The facts are
+    counted once per window length, before they meet the rules.  Windows count from
+    1970; a share over nothing never fires, and order counts are zero in the empty
+    windows between the first and the last order.  An unknown metric is an error.
+    """
+    asked = rules.select("metric", "window_minutes", "comparison").distinct().collect()
+    if unknown := {r.metric for r in asked} - set(ALERT_METRICS):
+        raise ValueError(f"unknown alert metrics: {sorted(unknown)}")
+    if wrong := {r.comparison for r in asked} - {"above", "below"}:
+        raise ValueError(f"unknown comparisons: {sorted(map(str, wrong))}")
+
+    def per_window(facts: DataFrame, minutes: int, bad: str) -> DataFrame:
+        seconds = 60 * minutes
+        start = F.floor(F.unix_micros("created_at") / F.lit(seconds * 1_000_000)) * seconds
+        counted = facts.groupBy(start.cast("long").alias("at"))
+        return counted.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == bad).alias("bad"))
+
+    found = []
+    for metric, minutes in sorted({(r.metric, r.window_minutes) for r in asked}):
+        if metric == "payment_failure_rate":
+            values = per_window(payments, minutes, "failed").select("at", (F.col("bad") / F.col("n")).alias("value"))
+        elif metric == "cancellation_rate":
+            values = per_window(orders, minutes, "cancelled").select("at", (F.col("bad") / F.col("n")).alias("value"))
+        else:
+            counts = per_window(orders, minutes, "cancelled")
+            ends = counts.agg(F.min("at").alias("a"), F.max("at").alias("b"))
+            every = ends.filter("a IS NOT NULL").select(F.explode(F.sequence("a", "b", F.lit(60 * minutes).cast("long"))).alias("at"))
+            values = every.join(counts, "at", "left").select("at", F.coalesce("n", F.lit(0)).cast("double").alias("value"))
+        found.append(values.withColumns({"metric": F.lit(metric), "window_minutes": F.lit(minutes)}))
+    if not found:
+        found = [rules.select(F.lit(0).cast("long").alias("at"), F.lit(0.0).alias("value"), "metric", "window_minutes")]
+    values = found[0]
+    for more in found[1:]:
+        values = values.unionByName(more)
+    above = (F.col("comparison") == "above") & (F.col("value") > F.col("threshold"))
+    below = (F.col("comparison") == "below") & (F.col("value") < F.col("threshold"))
+    return values.join(rules, ["metric", "window_minutes"]).filter(above | below).select(
+        F.col("rule_id").cast("long"),
+        F.timestamp_seconds("at").alias("window_start"),
+        "metric",
+        "value",
+        F.col("threshold").cast("double"),
+        "severity",
+    )
+
+
+def support_sla(tickets: DataFrame) -> DataFrame:
+    """Ticket volume, response and resolution times, and satisfaction by channel and agent.
+
+    Rows with a null ``agent_id`` and ``scope`` ``channel`` cover a whole channel;
+    tickets that nobody answered count there and under the agent ``null`` of scope
+    ``agent``.  Times are mean hours over the tickets that have them.
+    """
+    from_creation = {
+        "first_response_hours": seconds_between("first_response_at", "created_at") / 3600,
+        "resolution_hours": seconds_between("resolved_at", "created_at") / 3600,
+    }
+    solved = F.col("resolved_at").isNotNull()
+    named = tickets.withColumn("channel", F.lower(F.trim("channel")))
+    return (
+        named.groupingSets([[F.col("channel")], [F.col("channel"), F.col("agent_id")]], "channel", "agent_id")
+        .agg(
+            F.when(F.grouping("agent_id") == 1, "channel").otherwise("agent").alias("scope"),
+            F.count(F.lit(1)).alias("tickets"),
+            *(F.avg(hours).alias(name) for name, hours in from_creation.items()),
+            ratio(F.count_if(solved & (F.col("contacts") == 1)), F.count_if(solved)).alias("first_contact_resolution"),
+            F.avg("satisfaction").alias("satisfaction"),
+        )
+    )

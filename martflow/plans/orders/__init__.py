@@ -55,3 +55,9 @@ def order_total_audit(spark: SparkSession, path: str) -> DataFrame:
     """Orders whose stored total disagrees with their lines."""
     t = Tables(spark, path)
     return op.total_audit(t.shop_orders, t.order_lines)
+
+
+def order_details(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines with their order, product, category, brand and warehouse names."""
+    t = Tables(spark, path)
+    return op.order_details(t.order_lines, t.shop_orders, t.catalog_products, t.warehouses)

@@ -22,6 +22,8 @@ TABLES = (
     "stock_levels",
     "product_reviews",
     "return_requests",
+    "warehouses",
+    "support_tickets",
 )
 
 
