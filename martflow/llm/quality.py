@@ -100,16 +100,14 @@ def language_bands(measured: DataFrame, lang: str) -> DataFrame:
     """Median and half the interquartile range of each fertility measure per language.
 
     The measures are rounded to thousandths, so each exact percentile keeps a few
-    thousand counters however many documents a language has.  The ``MAX_LANGUAGES``
-    most common languages get bands, which is all that codes can name.
+    thousand counters however many documents a language has.
     """
     passed = measured.filter(~F.col("base_failed"))
     bands = []
     for name in ("chars_per_token", "fallback_share", "token_entropy"):
         q = F.percentile(F.round(name, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         bands.append(q.alias(f"_{name}"))
-    found = passed.groupBy(F.col(lang).alias("_lang")).agg(F.count(F.lit(1)).alias("_n"), *bands)
-    return found.orderBy(F.desc("_n"), "_lang").limit(MAX_LANGUAGES).drop("_n")
+    return passed.groupBy(F.col(lang).alias("_lang")).agg(*bands)
 
 
 def judge_quality(
@@ -129,8 +127,7 @@ def judge_quality(
     fertility bands, taken from all documents: characters per token within
     ``width`` spreads of the median, byte fallback at most ``most_fallback``
     spreads above it, token entropy at most ``least_entropy`` spreads below it.
-    Bands widen for short texts, whose measures vary more; a language beyond the
-    bands' limit is judged by the base rules alone.
+    Bands widen for short texts, whose measures vary more.
 
     A null text has no words and fails; null is a language of its own; repeated
     rows are judged alike.  Columns named like the added ones are replaced.  The
@@ -146,8 +143,10 @@ def judge_quality(
     measured = docs.sparkSession.read.parquet(store).select(*kept, "_measures.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
-    # One row per language, MAX_LANGUAGES at most: the texts need no shuffle.
-    bands = F.broadcast(language_bands(measured, lang))
+    bands = language_bands(measured, lang)
+    # With a row for each of a few languages to broadcast, the texts need no shuffle.
+    if measured.select(lang).distinct().limit(MAX_LANGUAGES + 1).count() <= MAX_LANGUAGES:
+        bands = F.broadcast(bands)
 
     def spreads(name: str, least: float) -> Column:
         low, mid, high = (F.col(f"_{name}")[i] for i in range(3))
