@@ -112,15 +112,21 @@ def dedupe_by_id(
     df: DataFrame,
     id_col: str = "event_id",
     first: tuple[str, ...] = ("received_at",),
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Count each repeated id once, keeping its earliest arrival.
 
+    ``columns`` names what the caller reads besides the id and ``first``; nothing
+    else is then scanned, shuffled or sorted.
+
     Repeats are not always exact copies, so the kept row is fixed by a total
     order: the ``first`` columns, then every other column in table order,
     ascending with NULLs last (so the most complete of equal rows wins).
     Rows without an id are not repeats of anything and are all kept; they are
     split off first so that they never gather in one window partition.
     """
+    if columns is not None:
+        df = df.select(*[c for c in df.columns if c in (id_col, *first, *columns)])
     orderable = [
         f.name
         for f in df.schema.fields

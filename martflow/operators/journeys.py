@@ -21,9 +21,11 @@ def by_time() -> Column:
     return F.struct("occurred_at", F.col("event_id").isNull().alias("no_id"), "event_id")
 
 
-def clean_events(events: DataFrame) -> DataFrame:
-    """Deduplicated clickstream with normalized ``event_type``."""
-    return dedupe_by_id(events).withColumn("event_type", norm_type())
+def clean_events(events: DataFrame, *columns: str) -> DataFrame:
+    """Deduplicated clickstream with normalized ``event_type``; with ``columns``, only
+    those besides the event's id, type and arrival."""
+    needed = ("event_type", *columns) if columns else None
+    return dedupe_by_id(events, columns=needed).withColumn("event_type", norm_type())
 
 
 def _meta(c: str = "metadata") -> Column:
@@ -42,8 +44,8 @@ def active_users(events: DataFrame) -> DataFrame:
     A session's day-slice is its rows on that UTC day.  Two aggregates share
     one scan: one per day, one per (day, session) that is then rolled up.
     """
-    ev = clean_events(events).withColumn("day", F.to_date("occurred_at"))
-    daily = ev.groupBy("day").agg(
+    ev = clean_events(events, "user_id", "session_id", "occurred_at").withColumn("day", F.to_date("occurred_at"))
+    daily =ev.groupBy("day").agg(
         F.count_distinct("user_id").alias("dau"),
         F.count_if(F.col("event_type").isin("page_view", "product_view")).alias("page_views"),
     )
@@ -98,7 +100,7 @@ def active_users_from_sketches(sketches: DataFrame) -> DataFrame:
 
 def stage_funnel(events: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
     """Distinct sessions reaching each stage in any order, with stage-to-stage rates."""
-    ev = clean_events(events).filter(F.col("session_id").isNotNull() & F.col("event_type").isin(*steps))
+    ev = clean_events(events, "session_id").filter(F.col("session_id").isNotNull() & F.col("event_type").isin(*steps))
     per_session = ev.groupBy("session_id").agg(
         *[F.bool_or(F.col("event_type") == s).alias(f"s{i}") for i, s in enumerate(steps, 1)]
     )
@@ -125,7 +127,7 @@ def ordered_funnel(events: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
     the per-session times so far: only rows of one event type are shuffled
     per step, and partial aggregation absorbs very large sessions.
     """
-    ev = clean_events(events).filter(F.col("session_id").isNotNull())
+    ev = clean_events(events, "session_id", "device_type", "occurred_at").filter(F.col("session_id").isNotNull())
     sessions = ev.groupBy("session_id").agg(
         F.min_by("device_type", by_time()).alias("device")
     )

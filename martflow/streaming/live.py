@@ -2,11 +2,11 @@
 
 ``live_metrics`` and ``metric_alerts`` need exact distinct counts and
 window-to-window comparisons, which streaming aggregations cannot keep.  Each
-micro-batch therefore appends its new (deduplicated, on-time) rows to a slim
-store partitioned by day, recomputes only the days it touched from that
-store, and replaces those day partitions of the result table (dynamic
-partition overwrite).  Recomputing a day is idempotent, so a replayed batch
-changes nothing.  ``online_users`` is a true streaming aggregation (sliding
+micro-batch therefore writes its new (deduplicated, on-time) rows to its own
+folder of a slim store partitioned by day, recomputes the months it touched
+from that store, and replaces those partitions of the result table (dynamic
+partition overwrite).  Both writes are idempotent, so a replayed batch changes
+nothing.  ``online_users`` is a true streaming aggregation (sliding
 windows with a mergeable distinct-count sketch) whose updated rows are
 upserted by window.
 """
@@ -32,18 +32,28 @@ def on_time(events: DataFrame, event_time: str = "occurred_at") -> DataFrame:
     return events.filter(F.unix_micros("received_at") - F.unix_micros(event_time) <= MAX_LATENESS_US)
 
 
-def _append_new(batch: DataFrame, store: str, slim: DataFrame, partition: str) -> DataFrame:
-    """Append rows whose event id is not stored yet; return what was appended."""
-    seen = stored(batch.sparkSession, store, ["event_id"])
-    fresh = slim if seen is None else slim.join(seen, "event_id", "left_anti")
-    fresh = fresh.persist()
+def store_facts(facts: DataFrame, batch_id: int, store: str) -> list:
+    """Store the facts whose event id no earlier batch has, and return all days of ``facts``.
+
+    Each batch has its own folder.  A batch that is replayed after a stop writes
+    it anew and names the same days again, so nothing is stored twice, rows
+    without an id included, and no day misses its update.
+    """
+    spark = facts.sparkSession
+    facts = facts.persist()
+    days = [r[0] for r in facts.select("day").distinct().collect()]
+    seen = stored(spark, store, ["event_id", "batch_id"])
+    fresh = facts
+    if seen is not None:
+        fresh = facts.join(seen.filter(F.col("batch_id") < batch_id), "event_id", "left_anti")
     # A few files per day and batch instead of one per task and day: rows of a
     # day spread over (shuffle partitions / 8) writers, keyed by event id.
-    spark = batch.sparkSession
     writers = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // 8)
     spread = F.pmod(F.xxhash64("event_id"), F.lit(writers))
-    fresh.repartition(partition, spread).write.mode("append").partitionBy(partition).parquet(store)
-    return fresh
+    folder = f"{store}/batch_id={batch_id}"
+    fresh.repartition("day", spread).write.mode("overwrite").partitionBy("day").parquet(folder)
+    facts.unpersist()
+    return days
 
 
 def tracking_facts(events: DataFrame) -> DataFrame:
@@ -81,10 +91,6 @@ def daily_metrics(facts: DataFrame) -> DataFrame:
     )
 
 
-def _days(df: DataFrame) -> list:
-    return [r[0] for r in df.select("day").distinct().collect()]
-
-
 def _month_days(days) -> list:
     """Every day of the months that contain ``days``.
 
@@ -106,14 +112,12 @@ def run_live_metrics(stream: DataFrame, store: str, out: str, checkpoint: str, t
     (``availableNow`` processes what is there and stops)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = _append_new(batch, store, tracking_facts(batch), "day")
-        days = _days(fresh)
+        days = store_facts(tracking_facts(batch), batch_id, store)
         if days:
             span = _month_days(days)
             facts = batch.sparkSession.read.parquet(store).filter(F.col("day").isin(span))
             daily = daily_metrics(facts).withColumn("m", F.trunc("day", "month"))
             write_partitions(daily.repartition("m"), out, ["m"])
-        fresh.unpersist()
 
     (
         stream.writeStream.foreachBatch(write)
@@ -208,14 +212,10 @@ def run_metric_alerts(
         write_partitions(alerts.repartition("m"), out, ["m"])
 
     def tracking_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = _append_new(batch, tracking_store, tracking_facts(batch), "day")
-        recompute(batch.sparkSession, _days(fresh))
-        fresh.unpersist()
+        recompute(batch.sparkSession, store_facts(tracking_facts(batch), batch_id, tracking_store))
 
     def domain_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = _append_new(batch, payment_store, payment_facts(batch), "day")
-        recompute(batch.sparkSession, _days(fresh))
-        fresh.unpersist()
+        recompute(batch.sparkSession, store_facts(payment_facts(batch), batch_id, payment_store))
 
     for stream, fn, name in ((tracking_stream, tracking_batch, "tracking"), (domain_stream, domain_batch, "domain")):
         (
