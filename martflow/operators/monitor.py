@@ -66,7 +66,9 @@ def data_quality(orders: DataFrame, lines: DataFrame, payments: DataFrame, produ
 def event_loss(events: DataFrame, drop: float = 0.8, days: int = 7) -> DataFrame:
     """Event types whose daily count falls below ``drop`` x their mean over the
     ``days`` preceding calendar days (missing days count as zero)."""
-    ev = dedupe_by_id(events).select(norm_type().alias("event_type"), F.to_date("occurred_at").alias("day"))
+    ev = dedupe_by_id(events, columns=("event_type", "occurred_at")).select(
+        norm_type().alias("event_type"), F.to_date("occurred_at").alias("day")
+    )
     counts = ev.groupBy("event_type", "day").agg(F.count("*").alias("count"))
     first_day = ev.agg(F.min("day")).scalar()
     last_day = ev.agg(F.max("day")).scalar()
@@ -88,7 +90,7 @@ def event_loss(events: DataFrame, drop: float = 0.8, days: int = 7) -> DataFrame
 def anomalies(events: DataFrame, bucket_minutes: int = 15, history: int = 96, threshold: float = 3.0) -> DataFrame:
     """15-minute metric values whose z-score against the preceding buckets exceeds the threshold."""
     step = bucket_minutes * 60_000_000
-    ev = dedupe_by_id(events).withColumn("event_type", norm_type())
+    ev = dedupe_by_id(events, columns=("event_type", "revenue", "occurred_at")).withColumn("event_type", norm_type())
     b = F.timestamp_micros(F.expr(f"unix_micros(occurred_at) div {step}") * step)
     per = ev.groupBy(b.alias("bucket_start")).agg(
         F.count_if(F.col("event_type").isin("page_view", "product_view")).cast("double").alias("page_views"),
