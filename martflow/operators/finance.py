@@ -228,3 +228,21 @@ def redact_gateway_responses(payments: DataFrame) -> DataFrame:
         F.when(hit, F.to_json(masked)).when(ok, F.col("gateway_response")).alias("gateway_response_masked"),
         hit.alias("was_masked"),
     )
+
+
+def reconcile_payouts(ledger: DataFrame, disbursements: DataFrame) -> DataFrame:
+    """What each seller was owed for a week against what was paid, per currency.
+
+    Owed is released escrow less commission, fees and penalties booked in the week,
+    and nothing where deductions exceed it.
+    """
+    keys = ["seller_id", "week_start", "currency"]
+    signed = F.when(F.col("kind") == "escrow_released", F.col("amount")).otherwise(-F.col("amount"))
+    owed = ledger.withColumn("week_start", F.to_date(F.date_trunc("week", "booked_at"))).groupBy(*keys)
+    owed = owed.agg(money(F.greatest(F.sum(signed), F.lit(0))).alias("owed"))
+    paid = disbursements.groupBy(*keys).agg(money(F.sum("amount")).alias("paid"))
+    none = money(F.lit(0))
+    both = owed.join(paid, keys, "full").withColumns({"owed": F.coalesce("owed", none), "paid": F.coalesce("paid", none)})
+    difference = F.col("paid") - F.col("owed")
+    status = F.when(difference < 0, "underpaid").when(difference > 0, "overpaid").otherwise("matched")
+    return both.select(*keys, "owed", "paid", money(difference).alias("difference"), status.alias("status"))

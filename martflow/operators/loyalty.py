@@ -1,14 +1,18 @@
-"""Loyalty: the points ledger and monthly tiers from trailing 12-month spend."""
+"""Loyalty: the points ledger, balances, and monthly tiers from trailing 12-month spend."""
 
 from __future__ import annotations
 
+from collections import deque
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.core import distinct_lines, money, top_category
+from martflow.functions.folds import fold_groups
 from martflow.functions.windows import trailing_sum
 
 WELCOME_POINTS = 500
+LEAST_REDEMPTION = 100
 # Points multiplier per top-level category (others earn 1).
 CATEGORY_FACTORS = (("Electronics", 2.0), ("Fashion", 1.5), ("Books", 1.2))
 # Tiers by trailing 12-month spend: (tier, lowest spend, points multiplier), highest first.
@@ -96,3 +100,74 @@ def tiers(orders: DataFrame) -> DataFrame:
     return rolled.filter(F.col("old_tier") != F.col("new_tier")).select(
         "customer_id", "month", money("spend_12m").alias("spend_12m"), "old_tier", "new_tier"
     )
+
+
+class PointsAccount:
+    """One customer's points while earnings and redemptions arrive in time order.
+
+    Each earning is a lot with a time of expiry; the oldest lots are spent first.
+    """
+
+    def __init__(self, as_of: int):
+        self.as_of = as_of
+        self.lots: deque[list[int]] = deque()
+        self.earned = self.spent = self.expired = self.refused = 0
+
+    def expire(self, now: int) -> None:
+        while self.lots and self.lots[0][0] <= now:
+            self.expired += self.lots.popleft()[1]
+
+    def push(self, at: int, points: int, expires_at: int | None, most: int | None) -> list[tuple]:
+        self.expire(at)
+        if expires_at is not None:
+            self.earned += points
+            self.lots.append([expires_at, points])
+        elif most is None or not LEAST_REDEMPTION <= points <= min(most, sum(n for _, n in self.lots)):
+            self.refused += 1
+        else:
+            self.spent += points
+            while points:
+                part = min(points, self.lots[0][1])
+                points -= part
+                self.lots[0][1] -= part
+                if not self.lots[0][1]:
+                    self.lots.popleft()
+        return []
+
+    def finish(self) -> list[tuple]:
+        self.expire(self.as_of)
+        balance = sum(n for _, n in self.lots)
+        following = self.lots[0] if self.lots else (None, None)
+        return [(self.earned, self.spent, self.expired, self.refused, balance, *following)]
+
+
+def balances(earnings: DataFrame, redemptions: DataFrame, orders: DataFrame, as_of: Column, point_value: int = 1) -> DataFrame:
+    """Points earned, spent, expired and left per customer at ``as_of``.
+
+    Points expire after 24 months.  A redemption takes at least 100 points, no more
+    than the balance, and is worth at most half the order, a point being worth
+    ``point_value`` VND; others are counted as refused.  Redemptions of a failed
+    checkout gave their points back and are left out.
+    """
+    none = F.lit(None).cast("long")
+    got = earnings.filter((F.col("earned_at") <= as_of) & (F.col("points") > 0)).select(
+        "customer_id",
+        F.unix_micros("earned_at").alias("at"),
+        F.col("points").cast("long").alias("points"),
+        F.unix_micros(F.col("earned_at") + F.expr("INTERVAL 24 MONTHS")).alias("expires_at"),
+        none.alias("most"),
+    )
+    half = F.when(F.col("currency") == "VND", F.floor(F.col("total_amount") / (2 * point_value)).cast("long"))
+    used = (
+        redemptions.filter((F.col("redeemed_at") <= as_of) & ~F.col("checkout_failed"))
+        .join(orders.select("order_id", half.alias("most")), "order_id", "left")
+        .select("customer_id", F.unix_micros("redeemed_at").alias("at"), F.col("points").cast("long").alias("points"), none.alias("expires_at"), "most")
+    )
+    now = earnings.sparkSession.range(1).select(F.unix_micros(as_of)).first()[0]
+    schema = (
+        "customer_id long, earned long, spent long, expired long, refused long, balance long, "
+        "next_expiry long, next_expiring long"
+    )
+    order = ["at", "expires_at", "points"]
+    folded = fold_groups(got.unionByName(used), ["customer_id"], order, schema, lambda: PointsAccount(now))
+    return folded.withColumn("next_expiry", F.timestamp_micros("next_expiry"))

@@ -81,3 +81,9 @@ def payment_velocity_flags(spark: SparkSession, path: str) -> DataFrame:
 def redact_payments(spark: SparkSession, path: str) -> DataFrame:
     """Gateway responses with card numbers masked."""
     return op.redact_gateway_responses(Tables(spark, path).payments)
+
+
+def reconcile_payouts(spark: SparkSession, path: str) -> DataFrame:
+    """Weekly payouts owed to sellers against payouts made."""
+    kept = Tables(spark, path).records("service_records")
+    return op.reconcile_payouts(kept("seller_ledger"), kept("seller_disbursements"))

@@ -1,4 +1,4 @@
-"""Recommendation jobs: products bought together and per-customer recommendations."""
+"""Recommendation jobs: products bought together per-customer recommendations and similar pictures."""
 
 from __future__ import annotations
 
@@ -18,3 +18,10 @@ def recommend_for_customers(spark: SparkSession, path: str, k: int = 10) -> Data
     """Ten recommended products per customer."""
     t = Tables(spark, path)
     return op.for_customers(t.shop_orders, t.order_lines, k)
+
+
+def similar_products(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
+    """The ``k`` products that look most like each photo."""
+    t = Tables(spark, path)
+    photos, products = t.records("service_records")("photo_queries"), t.records("reference_records")("product_vectors")
+    return op.similar_products(photos, products, k)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.sources.schemas import SCHEMAS
 
@@ -36,6 +38,11 @@ class Tables:
             raise AttributeError(name)
         return self[name]
 
+    def records(self, name: str) -> Callable[[str], DataFrame]:
+        """Reader of a table that mixes records of many kinds, one struct column each:
+        ``records("service_records")("carts")`` has the fields of the carts alone."""
+        return lambda kind: self[name].filter(F.col(kind).isNotNull()).select(f"{kind}.*")
+
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
         """The table as a file stream with its declared schema.
 

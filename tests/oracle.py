@@ -24,6 +24,8 @@ TABLES = (
     "return_requests",
     "warehouses",
     "support_tickets",
+    "reference_records",
+    "service_records",
 )
 
 
