@@ -16,7 +16,7 @@ from martflow.sources import Tables, scratch_dir
 
 BANDS = 48
 MISS = 1e-7
-TASK_SHINGLES = 4_000_000
+TASK_SHINGLES = 2_000_000
 BATCH_ROWS = 1000
 
 
@@ -87,14 +87,15 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     size = np.array([len(sets[i]) for i in order])
-    owner = np.repeat(np.arange(len(order)), size)
+    owner = np.repeat(np.arange(len(order), dtype=np.int32), size)
     values = np.concatenate([sets[i] for i in order])
     by_value = np.argsort(values, kind="stable")
     postings, ordered = owner[by_value], values[by_value]
     begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
     ends = np.append(begins[1:], len(ordered))
-    list_of = np.empty(len(values), dtype=np.int64)
-    list_of[by_value] = np.repeat(np.arange(len(begins)), ends - begins)
+    list_of = np.empty(len(values), dtype=np.int32)
+    list_of[by_value] = np.repeat(np.arange(len(begins), dtype=np.int32), ends - begins)
+    del owner, values, by_value, ordered
     group = np.arange(len(order))
     members = {i: [i] for i in range(len(order))}
     at = np.cumsum(size) - size
