@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is
 written as Parquet and read again as the next stage's documents.  All stages but
-the last return the columns of the documents they were given.
+the last return the columns of the documents they were given; the source mix adds
+its order, which packing follows.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from martflow.sources import Tables, scratch_dir
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the word rules and their language's fertility bands."""
+    """Keep the documents that pass the word rules and the fertility bands of their language and length."""
     return judge_quality(docs, tokenizer_path(PIECES)).filter("kept").select(*docs.columns)
 
 
@@ -41,15 +42,16 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, in files that follow the order of the source mix."""
+    """Keep every document, in files that follow the order of the source mix, with its
+    place there: ``mix_slot`` and ``mix_place``."""
     mixed = mix_sources(docs, tempered_weights(docs))
     order = ["mix_slot", "mix_place"]
-    return mixed.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
+    return mixed.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's tokens in the training sequences."""
-    return pack_documents(docs, tokenizer_path())
+    """The place of every document's tokens in the training sequences, which follow the source mix."""
+    return pack_documents(docs, tokenizer_path(), order=("mix_slot", "mix_place"))
 
 
 STAGES = [

@@ -17,6 +17,7 @@ from martflow.sources import Tables, scratch_dir
 CAPACITY = 1024
 END_ID = 2
 BIN_ITEMS = 50_000
+RUN_ITEMS = 1024
 ROUNDS = 3
 
 _PIECE = "struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>"
@@ -90,38 +91,55 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[
     return bins, offsets
 
 
-def _pack_groups(items: DataFrame, seed: int, capacity: int) -> DataFrame:
-    """Pack the items in groups of about ``BIN_ITEMS``; ``gap`` is a group's bin count
-    less its lower bound, and ``fill`` how full the item's bin is."""
+def _pack_groups(items: DataFrame, seed: int, capacity: int, in_order: bool) -> DataFrame:
+    """Pack the items in groups of about ``BIN_ITEMS``: dealt by hash, or consecutive
+    ones in runs of ``RUN_ITEMS``.  ``sequence`` is the longest item of the item's bin
+    and ``fill`` how full that is; ``gap`` is the bin count of the group or run less its
+    lower bound."""
     groups = max(1, round(items.count() / BIN_ITEMS))
-    dealt = items.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "item"), F.lit(groups)))
+    if in_order:
+        dealt = items.repartitionByRange(groups, "item").withColumn("group", F.spark_partition_id())
+    else:
+        dealt = items.withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "item"), F.lit(groups)))
 
-    def pack(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("item", ignore_index=True)
+    def pack_run(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = frame["length"].to_numpy()
         bins, offsets = best_fit_decreasing(lengths, capacity)
         fill = np.bincount(bins, weights=lengths).astype(np.int64)
+        longest = np.empty(len(fill), dtype=np.int64)
+        longest[bins[offsets == 0]] = frame["item"].to_numpy()[offsets == 0]
         gap = len(fill) - least_bins(lengths, capacity)
-        return frame.assign(bin=bins, offset=offsets, fill=fill[bins], gap=gap)
+        return frame.assign(sequence=longest[bins], offset=offsets, fill=fill[bins], gap=gap)
+
+    def pack(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("item", ignore_index=True)[["item", "length"]]
+        runs = max(1, round(len(frame) / RUN_ITEMS)) if in_order else 1
+        edges = [len(frame) * i // runs for i in range(runs + 1)]
+        return pd.concat([pack_run(frame.iloc[a:b]) for a, b in zip(edges, edges[1:])])
 
-    schema = "item long, length long, group long, bin long, offset long, fill long, gap long"
+    schema = "item long, length long, sequence long, offset long, fill long, gap long"
     return dealt.select("item", "length", "group").groupBy("group").applyInPandas(pack, schema)
 
 
-def pack_items(items: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS) -> DataFrame:
-    """Place (``item``, ``length``) rows into bins; returns ``item, round, group, bin, offset``.
+def pack_items(
+    items: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS, in_order: bool = False
+) -> DataFrame:
+    """Place (``item``, ``length``) rows into bins; returns ``item, sequence, offset``,
+    where ``sequence`` is the longest item of the bin.
 
     Groups of items are packed best fit decreasing.  A group whose bin count meets
     its lower bound is certified and final.  The others keep their full bins and
     exchange the items of the rest: these are dealt into new groups and packed
     again, until every group is certified, nothing is gained or ``rounds`` end.
+    With ``in_order`` only items that follow each other closely share a bin, so bins
+    sorted by ``sequence`` keep the order of the items.
     """
     spark = items.sparkSession
     folder = scratch_dir(spark, "packing")
     final, left, bins_before = [], items, None
     for r in range(rounds):
-        _pack_groups(left, r, capacity).write.parquet(f"{folder}/{r}")
-        packed = spark.read.parquet(f"{folder}/{r}").withColumn("round", F.lit(r))
+        _pack_groups(left, r, capacity, in_order).write.parquet(f"{folder}/{r}")
+        packed = spark.read.parquet(f"{folder}/{r}")
         again = (F.col("gap") > 0) & (F.col("fill") < capacity)
         made = packed.filter("offset = 0")
         total, loose = made.agg(F.count(F.lit(1)), F.count_if(again)).first()
@@ -136,11 +154,16 @@ def pack_items(items: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS)
     out = final[0]
     for more in final[1:]:
         out = out.unionByName(more)
-    return out.select("item", "round", "group", "bin", "offset")
+    return out.select("item", "sequence", "offset")
 
 
 def pack_documents(
-    docs: DataFrame, path: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY
+    docs: DataFrame,
+    path: str,
+    key: str = "doc_id",
+    text: str = "text",
+    capacity: int = CAPACITY,
+    order: tuple[str, ...] = (),
 ) -> DataFrame:
     """Tokenize whole texts, close each with the end id and pack them into sequences.
 
@@ -148,16 +171,26 @@ def pack_documents(
     document's ids, ``ids_crc32``, ``sequence_id`` and ``offset`` there.  Only
     documents longer than a sequence are cut.  A null text is the end id alone;
     rows with equal or null keys are packed as documents of their own.
+
+    With columns to ``order`` by, ascending ``sequence_id`` follows that order of the
+    documents: a mix of sources holds for every prefix of the sequences too.
     """
     spark = docs.sparkSession
     folder = scratch_dir(spark, "pieces")
-    pieces = docs.select(F.col(key), F.explode(cut_pieces(F.col(text), path, capacity)).alias("_p"))
-    pieces.select(key, "_p.*", F.monotonically_increasing_id().alias("item")).write.parquet(folder)
-    pieces = spark.read.parquet(folder)
-    placed = pack_items(pieces.filter(F.col("length") < capacity).select("item", "length"), capacity)
-    # Full pieces fill a sequence each, numbered by item; packed ones get negative numbers.
-    shared = -1 - ((F.col("group") * ROUNDS + F.col("round")) * (1 << 20) + F.col("bin"))
-    short = pieces.join(placed.select("item", shared.alias("sequence_id"), "offset"), "item")
+    places = [F.col(c).alias(f"_at{i}") for i, c in enumerate(order)]
+    pieces = docs.select(F.col(key), *places, F.explode(cut_pieces(F.col(text), path, capacity)).alias("_p"))
+    if order:
+        # Written first: finding the ranges reads the rows once more than sorting them.
+        pieces.write.parquet(f"{folder}/cut")
+        by = [*(F.col(f"_at{i}").asc_nulls_last() for i in range(len(order))), F.col("_p.piece").asc()]
+        pieces = spark.read.parquet(f"{folder}/cut").repartitionByRange(*by).sortWithinPartitions(*by)
+    numbered = pieces.select(key, "_p.*", F.monotonically_increasing_id().alias("item"))
+    numbered.write.parquet(f"{folder}/numbered")
+    pieces = spark.read.parquet(f"{folder}/numbered")
+    short = pieces.filter(F.col("length") < capacity)
+    placed = pack_items(short.select("item", "length"), capacity, in_order=bool(order))
+    # A sequence has the number of its longest piece; full pieces fill one each.
+    short = pieces.join(placed.withColumnRenamed("sequence", "sequence_id"), "item")
     full = pieces.filter(F.col("length") == capacity).withColumns(
         {"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")}
     )
