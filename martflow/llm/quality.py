@@ -96,18 +96,25 @@ def measure(text: Column, path: str) -> Column:
     return measures(text)
 
 
-def language_bands(measured: DataFrame, lang: str) -> DataFrame:
-    """Median and half the interquartile range of each fertility measure per language.
+def length_class() -> Column:
+    """Texts of about equal length: two classes for each doubling of the word count."""
+    return F.floor(2 * F.log2(F.col("n_words").cast("double")))
 
-    The measures are rounded to thousandths, so each exact percentile keeps a few
-    thousand counters however many documents a language has.
+
+def fertility_bands(measured: DataFrame, lang: str) -> DataFrame:
+    """Quartiles of each fertility measure per language and length class, and the
+    number of documents (``_docs``) they come from.
+
+    All fertility measures change with the length of a text, entropy most of all.
+    They are rounded to thousandths, so each exact percentile keeps a few thousand
+    counters however many documents a class has.
     """
     passed = measured.filter(~F.col("base_failed"))
-    bands = []
+    bands = [F.count(F.lit(1)).alias("_docs")]
     for name in ("chars_per_token", "fallback_share", "token_entropy"):
         q = F.percentile(F.round(name, 3), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
         bands.append(q.alias(f"_{name}"))
-    return passed.groupBy(F.col(lang).alias("_lang")).agg(*bands)
+    return passed.groupBy(F.col(lang).alias("_lang"), length_class().alias("_class")).agg(*bands)
 
 
 def judge_quality(
@@ -116,18 +123,18 @@ def judge_quality(
     text: str = "text",
     lang: str = "lang",
     width: float = 6.0,
-    most_fallback: float = 20.0,
-    least_entropy: float = 8.0,
+    most_fallback: float = 6.0,
+    least_entropy: float = 4.0,
     keep_text: bool = True,
 ) -> DataFrame:
     """Add the measures, ``base_failed`` and ``kept`` to every row.
 
     Base rules: at least ``MIN_WORDS`` words, at most half of them in repeated
-    three-word windows.  Documents that pass must also lie in their language's
-    fertility bands, taken from all documents: characters per token within
+    three-word windows.  Documents that pass must also lie in the fertility bands of
+    their language and length, taken from all that pass: characters per token within
     ``width`` spreads of the median, byte fallback at most ``most_fallback``
     spreads above it, token entropy at most ``least_entropy`` spreads below it.
-    Bands widen for short texts, whose measures vary more.
+    Bands widen where few documents set them.
 
     A null text has no words and fails; null is a language of its own; repeated
     rows are judged alike.  Columns named like the added ones are replaced.  The
@@ -143,8 +150,8 @@ def judge_quality(
     measured = docs.sparkSession.read.parquet(store).select(*kept, "_measures.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = measured.withColumn("base_failed", failed)
-    bands = language_bands(measured, lang)
-    # With a row for each of a few languages to broadcast, the texts need no shuffle.
+    bands = fertility_bands(measured, lang)
+    # With a few dozen rows for each of a few languages to broadcast, the texts need no shuffle.
     if measured.select(lang).distinct().limit(MAX_LANGUAGES + 1).count() <= MAX_LANGUAGES:
         bands = F.broadcast(bands)
 
@@ -152,13 +159,14 @@ def judge_quality(
         low, mid, high = (F.col(f"_{name}")[i] for i in range(3))
         return (F.col(name) - mid) / F.greatest((high - low) / 2, F.lit(least))
 
-    short = F.sqrt(1 + 100 / F.greatest("n_words", F.lit(1)))
+    few = 1 + 10 / F.col("_docs")
     inside = (
-        (F.abs(spreads("chars_per_token", 0.02)) <= width * short)
-        & (spreads("fallback_share", 0.002) <= most_fallback * short)
-        & (spreads("token_entropy", 0.02) >= -least_entropy * short)
+        (F.abs(spreads("chars_per_token", 0.005)) <= width * few)
+        & (spreads("fallback_share", 0.001) <= most_fallback * few)
+        & (spreads("token_entropy", 0.005) >= -least_entropy * few)
     )
-    joined = measured.join(bands, F.col(lang).eqNullSafe(F.col("_lang")), "left")
+    same = F.col(lang).eqNullSafe(F.col("_lang")) & (length_class() == F.col("_class"))
+    joined = measured.join(bands, same, "left")
     return joined.withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True))).select(
         *kept, *added
     )
