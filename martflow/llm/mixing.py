@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martflow.llm.ranks import hash_bucket, rank_in_group
+from martflow.llm.ranks import BUCKETS, hash_bucket, rank_in_group
 from martflow.sources import Tables
 
 SLOTS = 1000
@@ -65,23 +65,45 @@ def pfair_slots(shares: dict[str, int]) -> dict[str, list[int]]:
     return slots
 
 
+def source_name(source: str) -> Column:
+    """A source as text; null is the empty string."""
+    return F.coalesce(F.col(source).cast("string"), F.lit(""))
+
+
 def tempered_weights(
     docs: DataFrame, source: str = "source", temperature: float = TEMPERATURE, most: int = MAX_SOURCES
 ) -> dict[str, float]:
     """Target weights that lift small sources: row counts to the power ``temperature``.
 
-    The ``most`` largest sources get a weight of their own; all others share the
-    weight under the name ``*``.  A null source is named by the empty string.
+    The ``most`` largest sources are named; the weights of all others are summed
+    under the name ``*``.  A null source is named by the empty string.
     """
-    named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
-    counts = docs.groupBy(named.alias("s")).agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), "s").limit(most).collect()
+    counts = docs.groupBy(source_name(source).alias("s")).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.filter("s != '*'").orderBy(F.desc("n"), "s").limit(most).collect()
     weights = {r.s: float(r.n) ** temperature for r in top}
-    if len(top) == most:
-        rest = counts.agg(F.sum("n")).first()[0] - sum(r.n for r in top)
-        if rest:
-            weights["*"] = float(rest) ** temperature
-    return {k.removeprefix("="): w for k, w in weights.items()}
+    others = counts.filter(~F.col("s").isin(*weights)) if weights else counts
+    rest = others.agg(F.sum(F.pow("n", F.lit(temperature)))).first()[0]
+    return weights | ({"*": rest} if rest else {})
+
+
+def _rank_together(ranked: DataFrame, temperature: float) -> DataFrame:
+    """Rank the rows of many sources in one order that holds them by their own weights.
+
+    ``ranked`` has each row's place in its source.  A source's rows follow each other
+    at steps of one by its weight, from a start that its name decides.
+    """
+    size = F.col("_in_size").cast("double")
+    # A source's weight, and the rows, summed over sources: each row brings its part.
+    weight, rows = ranked.agg(F.sum(F.pow(size, F.lit(temperature - 1))), F.count(F.lit(1))).first()
+    start = (F.xxhash64("_source").cast("double") / 2.0**64) + 0.5
+    at = (F.col("_in_rank") + start) / F.pow(size, F.lit(temperature))
+    # No slice gets more than about one of BUCKETS parts of the rows.
+    parts = BUCKETS * (weight or 1.0) / max(rows, 1)
+    spread = ranked.withColumns({"_at": at, "_name": F.col("_source")}).withColumns(
+        {"_slice": F.floor(F.col("_at") * parts), "_source": F.lit("*")}
+    )
+    together = rank_in_group(spread.drop("_in_rank", "_in_size"), "_source", "_slice", ["_at", "_name", "_h", "_key"], "_in")
+    return together.drop("_at", "_name")
 
 
 def mix_sources(
@@ -91,6 +113,7 @@ def mix_sources(
     key: str = "doc_id",
     block_rows: int = BLOCK_ROWS,
     seed: int = 29,
+    temperature: float = TEMPERATURE,
 ) -> DataFrame:
     """Give every row its place in a mix of the sources by target weight.
 
@@ -101,7 +124,8 @@ def mix_sources(
     slots stay empty and the others keep their proportions.  Every row is kept once.
 
     ``weights`` names sources as text, a null source as ``""`` and all unnamed ones
-    together as ``*``; a source that it doesn't cover at all is placed after the
+    together as ``*``, which they share by their row counts to the power
+    ``temperature``; a source that it doesn't cover at all is placed after the
     mix, with null ``mix_slot``.  Repeated rows and null keys are rows like any
     others.  Columns of ``docs`` named ``mix_slot`` or ``mix_place`` are replaced.
     """
@@ -109,15 +133,16 @@ def mix_sources(
     shares = integer_shares(weights)
     plan = spark.createDataFrame([(k, shares[k], s) for k, s in pfair_slots(shares).items()], _PLAN)
     own = [c for c in docs.columns if c not in ("mix_slot", "mix_place")]
-    name = F.coalesce(F.col(source).cast("string"), F.lit(""))
-    known = name.isin(*[k for k in shares if k != "*"]) if shares else F.lit(False)
     rows = docs.select(
         F.struct(*own).alias("_row"),
-        F.when(known, name).otherwise(F.lit("*")).alias("_source"),
+        source_name(source).alias("_source"),
         F.xxhash64(F.lit(seed), F.col(key)).alias("_h"),
         F.col(key).alias("_key"),
     ).withColumn("_slice", hash_bucket("_h"))
     ranked = rank_in_group(rows, "_source", "_slice", ["_h", "_key"], "_in")
+    if "*" in shares:
+        named = F.col("_source").isin(*[k for k in shares if k != "*"])
+        ranked = ranked.filter(named).unionByName(_rank_together(ranked.filter(~named), temperature))
     block = F.expr(f"_in_rank div {block_rows}")
     # The plan has one row per weight, MAX_SOURCES or so, and one number per slot of a period.
     placed = ranked.withColumn("_block", block).join(F.broadcast(plan), "_source", "left")
