@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 from martflow.llm.ranks import BUCKETS, hash_bucket, rank_in_group
 from martflow.sources import Tables
 
-SLOTS = 1000
+SLOTS = 100_000
+MAX_SLOTS = 1_000_000
 MAX_SOURCES = 200
 BLOCK_ROWS = 64
 TEMPERATURE = 0.7
@@ -26,18 +27,23 @@ _PLAN = T.StructType(
 
 
 def integer_shares(weights: dict[str, float], slots: int = SLOTS) -> dict[str, int]:
-    """Weights as whole numbers of ``slots``, at least one each, by largest remainder."""
+    """Weights as whole numbers of a period of ``slots``, by largest remainder.
+
+    Weights too small for a slot lengthen the period, up to ``MAX_SLOTS``.  One that
+    still has none gets a slot added to the period, so no other source gives one up.
+    """
     if not weights:
         return {}
-    if any(not w > 0 for w in weights.values()) or len(weights) > slots:
-        raise ValueError(f"weights must be positive, for {slots} sources at most")
-    total, free = sum(weights.values()), slots - len(weights)
-    exact = {k: free * w / total for k, w in weights.items()}
-    shares = {k: 1 + int(x) for k, x in exact.items()}
+    if any(not w > 0 for w in weights.values()):
+        raise ValueError("weights must be positive")
+    total = sum(weights.values())
+    slots = max(slots, int(min(MAX_SLOTS, total / min(weights.values()) + 1)))
+    exact = {k: slots * w / total for k, w in weights.items()}
+    shares = {k: int(x) for k, x in exact.items()}
     rest = sorted(exact, key=lambda k: (int(exact[k]) - exact[k], k))
     for k in rest[: slots - sum(shares.values())]:
         shares[k] += 1
-    return shares
+    return {k: max(n, 1) for k, n in shares.items()}
 
 
 def pfair_slots(shares: dict[str, int]) -> dict[str, list[int]]:
@@ -119,8 +125,9 @@ def mix_sources(
 
     The rows of a source, shuffled by a seeded hash of ``key``, form blocks of
     ``block_rows``; the fair schedule gives each block a slot.  Reading the rows
-    by (``mix_slot``, ``mix_place``), the blocks taken from a source never differ
-    from its weight by a whole block while all sources last; when one ends, its
+    by (``mix_slot``, ``mix_place``), the blocks taken from a source differ from its
+    weight by less than one, and one more for each ``SLOTS`` blocks of the mix that
+    its share had to be rounded in, while all sources last; when one ends, its
     slots stay empty and the others keep their proportions.  Every row is kept once.
 
     ``weights`` names sources as text, a null source as ``""`` and all unnamed ones
