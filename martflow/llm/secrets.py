@@ -30,8 +30,12 @@ ENCODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{20,}"
 # The characters of each encoding in order of value.
 HEX = "0123456789abcdef"
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+BASE36 = "0123456789abcdefghijklmnopqrstuvwxyz"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
+# The random digits of a UUID: all but its version and variant.
+UUID = "^([0-9a-f]{8})-([0-9a-f]{4})-[0-9a-f]([0-9a-f]{3})-[0-9a-f]([0-9a-f]{3})-([0-9a-f]{12})$"
+
 FALSE_DISCOVERY = 0.05
 MAX_P_BIN = 300
 
@@ -110,8 +114,9 @@ def randomness(s: Column, alphabet: str) -> Column:
 def encoded_runs(text: Column) -> Column:
     """Runs that fit an encoding, as (``from``, ``to``, ``size_class``, ``p_bin``).
 
-    Hexadecimal needs a digit and a letter, base 32 capitals and a digit, base 64
-    both cases and a digit.  ``p_bin`` is ten times the negative logarithm of the
+    Hexadecimal needs a digit and a letter, base 32 capitals and a digit, base 36
+    letters of one case and a digit, base 64 both cases and a digit; a UUID is
+    hexadecimal between its dashes.  ``p_bin`` is ten times the negative logarithm of the
     probability; ``size_class`` doubles in length from one class to the next.
     """
 
@@ -120,9 +125,12 @@ def encoded_runs(text: Column) -> Column:
         p = (
             F.when(m.rlike("^[0-9a-fA-F]+$") & m.rlike("[a-fA-F]"), randomness(F.lower(m), HEX))
             .when(m.rlike("^[A-Z2-7]+$") & m.rlike("[A-Z]"), randomness(m, BASE32))
+            .when(m.rlike("^([a-z0-9]+|[A-Z0-9]+)$") & m.rlike("[a-zA-Z]"), randomness(F.lower(m), BASE36))
+            .when(F.lower(m).rlike(UUID), randomness(F.regexp_replace(F.lower(m), UUID, "$1$2$3$4$5"), HEX))
             .when(m.rlike("[a-z]") & m.rlike("[A-Z]"), randomness(F.translate(m, "-_", "+/"), BASE64))
         )
-        p_bin = F.least(F.floor(-10 * F.log10(p)), F.lit(MAX_P_BIN)).cast("int")
+        # least() skips nulls, but a run that fits no encoding must not count as ordered.
+        p_bin = F.when(p.isNotNull(), F.least(F.floor(-10 * F.log10(p)), F.lit(MAX_P_BIN))).cast("int")
         return F.struct(
             s["from"].alias("from"),
             s["to"].alias("to"),
