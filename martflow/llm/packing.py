@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -18,7 +19,6 @@ CAPACITY = 1024
 END_ID = 2
 BIN_ITEMS = 50_000
 RUN_ITEMS = 1024
-ROUNDS = 3
 
 _PIECE = "struct<piece: int, start: bigint, length: bigint, ids_crc32: bigint>"
 
@@ -121,23 +121,21 @@ def _pack_groups(items: DataFrame, seed: int, capacity: int, in_order: bool) ->
     return dealt.select("item", "length", "group").groupBy("group").applyInPandas(pack, schema)
 
 
-def pack_items(
-    items: DataFrame, capacity: int = CAPACITY, rounds: int = ROUNDS, in_order: bool = False
-) -> DataFrame:
+def pack_items(items: DataFrame, capacity: int = CAPACITY, in_order: bool = False) -> DataFrame:
     """Place (``item``, ``length``) rows into bins; returns ``item, sequence, offset``,
     where ``sequence`` is the longest item of the bin.
 
     Groups of items are packed best fit decreasing.  A group whose bin count meets
     its lower bound is certified and final.  The others keep their full bins and
     exchange the items of the rest: these are dealt into new groups and packed
-    again, until every group is certified, nothing is gained or ``rounds`` end.
+    again, until every group is certified or nothing is gained.
     With ``in_order`` only items that follow each other closely share a bin, so bins
     sorted by ``sequence`` keep the order of the items.
     """
     spark = items.sparkSession
     folder = scratch_dir(spark, "packing")
     final, left, bins_before = [], items, None
-    for r in range(rounds):
+    for r in itertools.count():
         _pack_groups(left, r, capacity, in_order).write.parquet(f"{folder}/{r}")
         packed = spark.read.parquet(f"{folder}/{r}")
         again = (F.col("gap") > 0) & (F.col("fill") < capacity)
