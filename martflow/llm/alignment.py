@@ -7,15 +7,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martflow.llm.quality import PIECES
-from martflow.llm.tokens import ByteLevelEncoder, byte_slices, segments, tokenizer_path
+from martflow.llm.tokens import ByteLevelEncoder, byte_slices, tokenizer_path
 from martflow.sources import Tables, scratch_dir
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 4 << 20
+SLICE_TOKENS = 200_000
+MEMO_PIECES = 300_000
+CHANGED = 2**32 - 1
 
 _LINK = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
 _ADDED = [
@@ -62,54 +66,72 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+class PieceEncoder(ByteLevelEncoder):
+    """A sentencepiece model whose pieces never join a word with a space after it.
+
+    Texts are cut before such spaces, and each distinct part is encoded once.  A part
+    whose bytes the model does not give back has the one id ``CHANGED``.
+    """
+
+    marks = None
+
+    def __init__(self, path: str):
+        from sentencepiece import SentencePieceProcessor
+
+        self.memo = {}
+        self.model = SentencePieceProcessor(model_file=path)
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.vocab_size())]
+        if any("\u2581" in p.lstrip("\u2581") for p in pieces):
+            raise ValueError(f"{path} has pieces that join words")
+        self.spelled = [
+            bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("\u2581", " ").encode()
+            for i, p in enumerate(pieces)
+        ]
+
+    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
+        # The model puts a space before each text; most parts have that space already.
+        spaced = [p if p.startswith(" ") else f" {p}" for p in pieces]
+        for part, ids in zip(spaced, self.model.encode([p[1:] for p in spaced], num_threads=1)):
+            yield ids if b"".join([self.spelled[i] for i in ids]) == part.encode() else [CHANGED]
+
+
 class Aligner:
     """The groups of a byte-level tokenizer file (A) and a sentencepiece model (B).
 
-    Both see a text after one added space.  Neither joins a word with a single space
-    that follows it, so very long texts are cut there.
+    Both see a text after one added space.
     """
 
     def __init__(self, first: str, second: str):
-        from sentencepiece import SentencePieceProcessor
-
-        self.first = ByteLevelEncoder(first)
+        self.first, self.second = ByteLevelEncoder(first), PieceEncoder(second)
         self.first.tokenizer.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_file=second)
+        self.first.memo_pieces = self.second.memo_pieces = MEMO_PIECES
         alphabet = byte_alphabet()
         # Added tokens may hold other characters; none of them is made from plain text.
-        spelled = {i: bytes(alphabet.get(c, 0) for c in t) for t, i in self.first.tokenizer.get_vocab().items()}
-        pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
-        if any("\u2581" in p.lstrip("\u2581") for p in pieces):
-            raise ValueError(f"{second} has pieces that join words")
-        bytes_b = [
-            bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("\u2581", " ").encode()
-            for i, p in enumerate(pieces)
-        ]
-        self.bytes = [[spelled.get(i, b"") for i in range(max(spelled) + 1)], bytes_b]
-        self.length = [np.array([len(t) for t in side]) for side in self.bytes]
+        size = {i: sum(c in alphabet for c in t) for t, i in self.first.tokenizer.get_vocab().items()}
+        self.length = np.array([size.get(i, 0) for i in range(max(size) + 1)]), np.array([*map(len, self.second.spelled)])
         # An id followed by each of the marks that may come after it.
-        self.written = [f"{i}{mark}" for side, marks in zip(self.bytes, (",|", ",;")) for i in range(len(side)) for mark in marks]
-
-    def _encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Each side's ids per text, none where a tokenizer changes the bytes of the text."""
-        spaced = [f" {t}" if t else "" for t in texts]
-        parts = [list(segments(t)) if t else [] for t in spaced]
-        coded = iter(self.second.encode([p[1:] for x in parts for p in x], num_threads=1))
-        ids: tuple[list, list] = ([], [])
-        for text, a, x in zip(spaced, self.first.encode(pa.array(spaced)), parts):
-            sides = a.tolist(), [i for _ in x for i in next(coded)]
-            same = all(b"".join([spelled[i] for i in s]) == text.encode() for spelled, s in zip(self.bytes, sides))
-            for out, side in zip(ids, sides):
-                out.append(np.array(side if same else [], dtype=np.int32))
-        return ids
-
-    def align(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
-        """Token counts of both sides, the written groups, the linked ids and the number of links."""
-        ids = self._encode(texts)
+        sides = zip(self.length, (",|", ",;"))
+        self.written = [f"{i}{mark}" for length, marks in sides for i in range(len(length)) for mark in marks]
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Both sides' ids of each text, none where a tokenizer changes the bytes of the text."""
+        # A letter in front, one token of its own, makes the added space one like any other.
+        spaced = pc.if_else(pc.equal(pc.fill_null(texts, ""), ""), "", pc.binary_join_element_wise("a", texts, " "))
+        for a, b in zip(self.first.encode(spaced), self.second.encode(spaced)):
+            yield (a[1:], b[1:]) if len(b) and b.max() != CHANGED else (a[:0], b[:0])
+
+    def align(self, ids: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.Array]:
+        """Token counts of both sides, the written groups and the linked ids of each text."""
+        n_a, n_b, groups, pairs, size = self._align(*zip(*ids))
+        flat = pa.StructArray.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        links = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), flat)
+        return [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links]
+
+    def _align(self, *ids: tuple[np.ndarray, ...]) -> tuple[np.ndarray, np.ndarray, list[str], np.ndarray, np.ndarray]:
         n_a, n_b = (np.array([len(x) for x in side]) for side in ids)
         if not n_a.any():
-            return n_a, n_b, [""] * len(texts), np.empty((0, 2), dtype=np.int32), n_a
-        a, b = (np.concatenate(side) for side in ids)
+            return n_a, n_b, [""] * len(n_a), np.empty((0, 2), dtype=np.int32), n_a
+        a, b = (np.concatenate(side).astype(np.int64) for side in ids)
         end_a, end_b = (np.cumsum(length[x]) for length, x in zip(self.length, (a, b)))
         last_a = shared_cuts(end_a, end_b, np.cumsum(n_a[n_a > 0]) - 1)
         last_b = np.searchsorted(end_b, end_a[last_a])
@@ -119,12 +141,12 @@ class Aligner:
         group_a, group_b = np.cumsum(mark_a) - mark_a, np.cumsum(mark_b) - mark_b
         code = np.empty(len(a) + len(b), dtype=np.int64)
         code[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = 2 * a + mark_a
-        code[np.arange(len(b)) + last_a[group_b] + 1] = 2 * (len(self.bytes[0]) + b) + mark_b
+        code[np.arange(len(b)) + last_a[group_b] + 1] = 2 * (len(self.length[0]) + b) + mark_b
         words = [self.written[c] for c in code.tolist()]
         ends = np.cumsum(n_a + n_b).tolist()
         groups = ["".join(words[x:y])[:-1] for x, y in zip([0, *ends], ends)]
         before = np.append(0, np.cumsum(mark_a))[np.append(0, np.cumsum(n_a))]
-        return n_a, n_b, groups, np.stack([a[last_a], b[last_b]], axis=1), np.diff(before)
+        return n_a, n_b, groups, np.stack([a[last_a], b[last_b]], axis=1).astype(np.int32), np.diff(before)
 
 
 @functools.lru_cache(maxsize=2)
@@ -149,16 +171,17 @@ def align_tokens(docs: DataFrame, first: str, second: str, text: str = "text") -
     own = [c for c in docs.columns if c != text and c not in added]
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = aligner(first, second)
         for batch in batches:
-            at = 0
-            for texts in byte_slices(batch[batch.num_columns - 1], SLICE_BYTES):
-                n_a, n_b, groups, pairs, size = aligner(first, second).align(texts.to_pylist())
-                flat = pa.StructArray.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-                links = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)).astype(np.int32)), flat)
-                made = [pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()), pa.array(groups, pa.string()), links]
-                kept = [c.slice(at, len(texts)) for c in batch.columns[:-1]]
-                yield pa.RecordBatch.from_arrays([*kept, *made], [*own, *added])
-                at += len(texts)
+            at, held, tokens = 0, [], 0
+            for part in byte_slices(batch[batch.num_columns - 1], SLICE_BYTES):
+                for ids in made.encode(part):
+                    held.append(ids)
+                    tokens += len(ids[0])
+                    if tokens > SLICE_TOKENS or at + len(held) == batch.num_rows:
+                        kept = [c.slice(at, len(held)) for c in batch.columns[:-1]]
+                        yield pa.RecordBatch.from_arrays([*kept, *made.align(held)], [*own, *added])
+                        at, held, tokens = at + len(held), [], 0
 
     rows = docs.select(*own, text)
     return rows.mapInArrow(align, T.StructType([*(rows.schema[c] for c in own), *_ADDED]))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from martflow.sources import Tables, scratch_dir
 
-NO_LETTERS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+# Each ASCII character but the letters; Java matches a list much faster than ranges.
+NO_LETTERS = "[" + "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalpha()) + "]+"
 # Stands between a language and a term; no term holds it.
 MARK = " "
 UNIT = 1_000_000_000
@@ -58,11 +59,13 @@ def group_sums(docs: DataFrame, folder: str, min_docs: int) -> DataFrame:
         model.save(f"{folder}/model{i}")
         vector = F.unwrap_udt("vector")
         pairs = F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))
-        counts = model.transform(documents).select("lang", "source", F.inline(pairs).alias("at", "n"))
-        sums = counts.groupBy("lang", "source", "at").agg(F.sum("n").cast("long").alias("n"))
+        counts = model.transform(documents).select("source", F.inline(pairs).alias("at", "n"))
+        sums = counts.groupBy("source", "at").agg(F.sum("n").cast("long").alias("n"))
         place = spark.read.parquet(f"{folder}/model{i}/data").select(F.posexplode("vocabulary").alias("at", "word"))
-        term = F.substring_index("word", MARK, -1).alias("term")
-        sums.join(place, "at").select("lang", "source", term, "n").write.mode("append").parquet(f"{folder}/sums")
+        term = F.substring_index("word", MARK, -1)
+        lang = F.expr("left(word, length(word) - length(term) - 1)").alias("lang")
+        named = sums.join(place.withColumn("term", term), "at")
+        named.select(lang, "source", "term", "n").write.mode("append").parquet(f"{folder}/sums")
     return spark.read.parquet(f"{folder}/sums")
 
 

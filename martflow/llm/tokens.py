@@ -69,6 +69,10 @@ class ByteLevelEncoder:
     equal those of the library for the whole text, without added tokens.
     """
 
+    # Letters also end before these marks, so a word is one piece with and without them.
+    marks = r"([A-Za-z])([.,;:!?])"
+    memo_pieces = MEMO_PIECES
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -89,8 +93,8 @@ class ByteLevelEncoder:
     def _by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Texts in which every space is a safe boundary, cut and counted by Arrow."""
         cut = pc.replace_substring(texts, " ", "\0 ")
-        # Letters also end before these marks, so a word is one piece with and without them.
-        cut = pc.replace_substring_regex(cut, r"([A-Za-z])([.,;:!?])", "\\1\0\\2")
+        if self.marks:
+            cut = pc.replace_substring_regex(cut, self.marks, "\\1\0\\2")
         pieces = pc.split_pattern(cut, "\0")
         coded = pieces.flatten().dictionary_encode()
         known = self._known(coded.dictionary.to_pylist())
@@ -113,10 +117,9 @@ class ByteLevelEncoder:
     def _known(self, pieces: list[str]) -> list[bytes]:
         memo = self.memo
         new = [p for p in dict.fromkeys(pieces) if p not in memo]
-        batch = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        memo.update(zip(new, (array("I", e.ids).tobytes() for e in batch)))
+        memo.update(zip(new, (array("I", ids).tobytes() for ids in self._ids(new))))
         known = [memo[p] for p in pieces]
-        if len(memo) > MEMO_PIECES:
+        if len(memo) > self.memo_pieces:
             self.memo = {p: ids for p, ids in zip(pieces, known) if len(p) <= MEMO_CHARS}
         else:
             for p in new:
@@ -124,6 +127,9 @@ class ByteLevelEncoder:
                     del memo[p]
         return known
 
+    def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
+        return (e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+
 
 class WholeTextEncoder:
     """Any other tokenizer file: every text is encoded in one piece."""
