@@ -7,7 +7,7 @@ from collections import deque
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martflow.functions.core import distinct_lines, money, top_category
+from martflow.functions.core import distinct_lines, money, ratio, top_category
 from martflow.functions.folds import fold_groups
 from martflow.functions.windows import trailing_sum
 
@@ -171,3 +171,54 @@ def balances(earnings: DataFrame, redemptions: DataFrame, orders: DataFrame, as_
     order = ["at", "expires_at", "points"]
     folded = fold_groups(got.unionByName(used), ["customer_id"], order, schema, lambda: PointsAccount(now))
     return folded.withColumn("next_expiry", F.timestamp_micros("next_expiry"))
+
+
+def program_summary(earnings: DataFrame, redemptions: DataFrame, orders: DataFrame) -> DataFrame:
+    """The loyalty programme month by month, from its first record to its last.
+
+    Members are customers with an earning by the end of the month.  Their tiers follow
+    the spend of the 12 months up to it; only months after a purchase are worked out per
+    customer, all other members are bronze.  Redemptions of a failed checkout or
+    under the least amount don't count.
+    """
+    month = lambda c: F.trunc(F.to_date(c), "month").alias("month")
+    got = earnings.select("customer_id", month("earned_at"), "source", "points")
+    asked = redemptions.select("customer_id", month("redeemed_at"), "points", "checkout_failed")
+    used = asked.filter(~F.col("checkout_failed") & (F.col("points") >= LEAST_REDEMPTION))
+    ends = got.select("month").unionByName(asked.select("month")).agg(F.min("month").alias("a"), F.max("month").alias("b"))
+    months = ends.filter("a IS NOT NULL").select(F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+
+    joined = got.groupBy("customer_id").agg(F.min("month").alias("since"))
+    new = joined.groupBy(F.col("since").alias("month")).agg(F.count(F.lit(1)).alias("new_members"))
+    seen = got.select("customer_id", "month").unionByName(used.select("customer_id", "month")).distinct()
+    active = seen.join(joined, "customer_id").filter("since <= month").groupBy("month").agg(F.count(F.lit(1)).alias("active_members"))
+
+    def of(source: str) -> Column:
+        return F.sum(F.when(F.col("source") == source, F.col("points")).otherwise(0)).alias(f"{source}_points")
+
+    earned = got.groupBy("month").agg(F.sum("points").alias("points_earned"), *map(of, ("order", "welcome", "referral")))
+    spent = used.groupBy("month").agg(F.sum("points").alias("points_redeemed"), F.count(F.lit(1)).alias("redemptions"))
+
+    monthly = _qualifying(orders).groupBy("customer_id", month("created_at")).agg(F.sum("total_amount").alias("spend"))
+    counted = F.explode(F.sequence("month", F.add_months("month", 11), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    rolled = monthly.select("customer_id", "spend", counted).groupBy("customer_id", "month").agg(F.sum("spend").alias("spend"))
+    raised = rolled.filter(F.col("spend") >= TIERS[-2][1]).join(joined, "customer_id").filter("since <= month")
+    names = [name for name, *_ in TIERS[:-1]]
+    tiers = raised.groupBy("month").agg(*[F.count_if(tier_of(F.col("spend")) == name).alias(name) for name in names])
+
+    for part in (new, active, earned, spent, tiers):
+        months = months.join(part, "month", "left")
+    counts = [c for c in months.columns if c != "month"]
+    months = months.na.fill(0, counts)
+    # One row a month: this window is small however many members there are.
+    members = F.sum("new_members").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    months = months.withColumn("members", members).withColumn("bronze", F.col("members") - sum(F.col(n) for n in names))
+    return months.select(
+        "month",
+        "members",
+        *[F.col(c).cast("long").alias(c) for c in counts if c != "new_members" and c not in names],
+        ratio("points_redeemed", "points_earned").alias("redemption_rate"),
+        ratio("points_earned", "members").alias("points_per_member"),
+        "bronze",
+        *reversed(names),
+    )

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martflow.operators import carts as op
-from martflow.sources import Tables
+from martflow.operators import checkout
+from martflow.sources import Tables, scratch_dir
+from martflow.sources.store import write_snapshot
 
 
 def promotion_eligibility(spark: SparkSession, path: str) -> DataFrame:
@@ -42,3 +45,32 @@ def unit_offers(spark: SparkSession, path: str) -> DataFrame:
     t = Tables(spark, path)
     kept, shop = t.records("service_records"), t.records("reference_records")
     return op.unit_offers(kept("cart_promotions"), kept("cart_lines"), shop("promotions"), shop("promotion_products"))
+
+
+def price_checkout_carts(spark: SparkSession, path: str, as_of=None) -> DataFrame:
+    """Every cart with goods, priced to its final total at ``as_of``, by default its latest update in the table."""
+    t = Tables(spark, path)
+    kept, shop = t.records("service_records"), t.records("reference_records")
+    as_of = as_of or kept("carts").agg(F.max("updated_at")).first()[0]
+    folder = scratch_dir(spark, "checkout")
+    # Prices, shipping and promotions all read these two, so they are computed once.
+    lines = write_snapshot(checkout.current_lines(kept("cart_lines"), t.price_list, as_of), f"{folder}/lines")
+    carts = checkout.ship_carts(
+        checkout.with_country(kept("carts"), t.shoppers), lines, t.catalog_products, shop("carrier_rates")
+    )
+    carts = write_snapshot(carts, f"{folder}/carts")
+    discounts = checkout.cart_discounts(
+        carts, lines, shop("promotions"), shop("promotion_products"), kept("promotion_usages"), t.shoppers
+    )
+    discounts = write_snapshot(discounts, f"{folder}/discounts")
+    return checkout.checkout_totals(carts, lines, discounts, t.catalog_products)
+
+
+def merge_guest_carts(spark: SparkSession, path: str) -> DataFrame:
+    """Carts and their products after guests have logged in.
+
+    The merged guest carts, to be deactivated, are listed in a table of their own.
+    """
+    kept = Tables(spark, path).records("service_records")
+    merged = write_snapshot(checkout.guest_logins(kept("carts")), scratch_dir(spark, "merged_guest_carts"))
+    return checkout.merge_guest_carts(kept("carts"), kept("cart_lines"), merged)

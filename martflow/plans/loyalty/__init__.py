@@ -27,3 +27,10 @@ def loyalty_balances(spark: SparkSession, path: str, as_of: str = AS_OF) -> Data
     t = Tables(spark, path)
     kept = t.records("service_records")
     return op.balances(kept("loyalty_earnings"), kept("loyalty_redemptions"), t.shop_orders, ts(as_of))
+
+
+def loyalty_program_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Members, points and tiers of the loyalty programme per month."""
+    t = Tables(spark, path)
+    kept = t.records("service_records")
+    return op.program_summary(kept("loyalty_earnings"), kept("loyalty_redemptions"), t.shop_orders)
