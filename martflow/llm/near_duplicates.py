@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from martflow.llm.clusters import candidate_clusters, connected_components, deal_blocks
 from martflow.llm.shingles import scramble, shingle_sets
+from martflow.llm.tokens import release_memory
 from martflow.sources import Tables, scratch_dir
 
 BANDS = 48
 MISS = 1e-7
-TASK_SHINGLES = 2_000_000
+TASK_SHINGLES = 1_500_000
 BATCH_ROWS = 1000
 
 
@@ -70,6 +71,7 @@ def sketch_documents(docs: DataFrame, key: str, text: str, words: int, percent:
                     ],
                     ["node", "n_shingles", "low", "high", "keys"],
                 )
+            release_memory()
 
     schema = "node long, n_shingles long, low long, high long, keys array<long>"
     return docs.select(F.col(key).cast("long").alias("node"), text).mapInArrow(sketch, schema)
@@ -167,6 +169,7 @@ def duplicate_classes(
         for at in range(0, len(texts), BATCH_ROWS):
             h, offsets = shingle_sets(texts.slice(at, BATCH_ROWS), words)
             out += [h[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
+        release_memory()
         return pa.array(out, pa.binary())
 
     def search(frame: pd.DataFrame) -> pd.DataFrame:
@@ -174,6 +177,7 @@ def duplicate_classes(
         if frame.empty:
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         group = linked_groups([np.frombuffer(s, dtype=np.uint64) for s in frame["shingles"]], percent)
+        release_memory()
         low = frame.groupby(group)["node"].transform("min")
         return pd.DataFrame({"a": frame["node"], "b": low})[frame["node"] != low]
 

@@ -10,13 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.llm.tokens import encoder, tokenizer_path
+from martflow.llm.tokens import byte_slices, encoder, release_memory, tokenizer_path
 from martflow.sources import Tables, scratch_dir
 
 PIECES = "piece_bpe_32k.model"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_LANGUAGES = 1000
+SLICE_BYTES = 4 << 20
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPACE = " \t\n\x0b\x0c\r"
@@ -75,23 +76,25 @@ def measure(text: Column, path: str) -> Column:
         fallback = byte_tokens(path)
         names = [x.split()[0] for x in MEASURES.split(", ")]
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
             rows = []
-            for text, ids in zip(texts, encoder(path).encode(batch)):
-                words = _WORD.findall(text)
-                rows.append(
-                    (
-                        len(words),
-                        sum(map(len, words)),
-                        sum(map(text.count, SYMBOLS)),
-                        repeated_lines(text),
-                        repeated_words(words),
-                        *fertility(text, ids, fallback),
+            for part in byte_slices(batch, SLICE_BYTES):
+                for text, ids in zip(part, encoder(path).encode(part)):
+                    text = text.as_py() or ""
+                    words = _WORD.findall(text)
+                    rows.append(
+                        (
+                            len(words),
+                            sum(map(len, words)),
+                            sum(map(text.count, SYMBOLS)),
+                            repeated_lines(text),
+                            repeated_words(words),
+                            *fertility(text, ids, fallback),
+                        )
                     )
-                )
             kinds = [pa.int64()] * 5 + [pa.float64()] * 3
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
             yield pa.StructArray.from_arrays(columns, names)
+            release_memory()
 
     return measures(text)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import functools
 import os
 import re
@@ -61,6 +63,14 @@ def byte_slices(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:
         at = to
 
 
+def release_memory() -> None:
+    """Give unused memory back to the system: idle Python workers keep theirs, and the
+    next job's executors have that much less."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 class ByteLevelEncoder:
     """A byte-level BPE file of the ``tokenizers`` library.
 
