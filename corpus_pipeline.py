@@ -20,9 +20,16 @@ from martflow.llm.tokens import tokenizer_path
 from martflow.sources import Tables, scratch_dir
 
 
+def carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """Whole documents in one column and what a job reads beside it, so that no column
+    of theirs meets one that the job adds."""
+    return docs.select(F.struct(*docs.columns).alias("document"), *columns)
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the word rules and the fertility bands of their language and length."""
-    return judge_quality(docs, tokenizer_path(PIECES)).filter("kept").select(*docs.columns)
+    judged = judge_quality(carried(docs, "text", "lang"), tokenizer_path(PIECES), keep_text=False)
+    return judged.filter("kept").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,15 +37,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that share an id are one document and stay together.
     """
-    classes = duplicate_classes(docs).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(classes, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    classes = duplicate_classes(docs.select("doc_id", "text")).filter("doc_id <=> component_id").select("component_id").distinct()
+    kept = carried(docs, "doc_id").join(classes, F.expr("doc_id <=> component_id"), "left_semi")
+    return kept.select("document.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every document, with its secrets masked and ``n_chars`` counted anew where it changed."""
-    masked = mask_secrets(scan_secrets(docs))
-    size = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", size).select(*docs.columns)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("document")
+    masked = mask_secrets(scan_secrets(docs.select(others, "text")))
+    size = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("document.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": size}
+    return masked.select(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
 
 
 def interleave_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -152,16 +152,6 @@ def with_country(carts: DataFrame, shoppers: DataFrame, home: str = HOME_COUNTRY
     return joined.withColumn("country_code", F.coalesce("country_code", F.lit(home)))
 
 
-def guest_logins(carts: DataFrame) -> DataFrame:
-    """(``guest_cart_id``, ``cart_id``): stand-in logins, as the tables record none.
-
-    The owner of a guest's cart logs in as the customer of the cart with the next id, if there is one.
-    """
-    guests = carts.filter("customer_id IS NULL").select(F.col("cart_id").alias("guest_cart_id"))
-    owned = carts.filter("customer_id IS NOT NULL").select("cart_id")
-    return guests.join(owned, F.expr("cart_id = guest_cart_id + 1"))
-
-
 def merge_guest_carts(carts: DataFrame, lines: DataFrame, logins: DataFrame, limit: int = MAX_QUANTITY) -> DataFrame:
     """Every remaining cart and product after guests' carts went into their customers' at login.
 

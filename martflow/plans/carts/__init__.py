@@ -64,13 +64,3 @@ def price_checkout_carts(spark: SparkSession, path: str, as_of=None) -> DataFram
     )
     discounts = write_snapshot(discounts, f"{folder}/discounts")
     return checkout.checkout_totals(carts, lines, discounts, t.catalog_products)
-
-
-def merge_guest_carts(spark: SparkSession, path: str) -> DataFrame:
-    """Carts and their products after guests have logged in.
-
-    The merged guest carts, to be deactivated, are listed in a table of their own.
-    """
-    kept = Tables(spark, path).records("service_records")
-    merged = write_snapshot(checkout.guest_logins(kept("carts")), scratch_dir(spark, "merged_guest_carts"))
-    return checkout.merge_guest_carts(kept("carts"), kept("cart_lines"), merged)

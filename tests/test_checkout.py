@@ -59,5 +59,6 @@ def test_current_price_replaces_the_one_in_the_cart(spark):
 def test_merged_quantities_stop_at_the_limit(spark):
     carts = spark.createDataFrame([(1, None), (2, 5), (3, None)], "cart_id long, customer_id long")
     lines = spark.createDataFrame([(1, 1, 60, D(1)), (2, 1, 50, D(1)), (1, 2, 3, D(1)), (3, 2, 4, D(1)), (9, 2, 4, D(1))], LINE)
-    got = {tuple(r) for r in checkout.merge_guest_carts(carts, lines, checkout.guest_logins(carts)).collect()}
+    logins = spark.createDataFrame([(1, 2)], "guest_cart_id long, cart_id long")
+    got = {tuple(r) for r in checkout.merge_guest_carts(carts, lines, logins).collect()}
     assert got == {(2, 5, 1, 99, 60), (2, 5, 2, 3, 3), (3, None, 2, 4, 0)}
