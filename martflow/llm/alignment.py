@@ -16,9 +16,9 @@ from martflow.llm.quality import PIECES
 from martflow.llm.tokens import ByteLevelEncoder, byte_slices, tokenizer_path
 from martflow.sources import Tables, scratch_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_TOKENS = 200_000
-MEMO_PIECES = 300_000
+MEMO_PIECES = 150_000
 CHANGED = 2**32 - 1
 
 _LINK = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("b", T.IntegerType())])
