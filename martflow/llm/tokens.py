@@ -22,7 +22,7 @@ from martflow.sources import Tables
 BYTE_BPE = "byte_bpe_50k.json"
 BATCH_BYTES = 4 << 20
 SEGMENT_CHARS = 1 << 20
-MEMO_PIECES = 250_000
+MEMO_PIECES = 450_000
 MEMO_CHARS = 64
 
 # A byte-level tokenizer never joins what stands before a single space with what
@@ -99,8 +99,7 @@ class ByteLevelEncoder:
             regular = self._by_words(part.filter(pa.array(~odd)))
             for row in range(len(part)):
                 yield self._by_segments(part[row].as_py()) if odd[row] else next(regular)
-            del regular
-            release_memory()
+        release_memory()
 
     def _by_words(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Texts in which every space is a safe boundary, cut and counted by Arrow."""
