@@ -9,7 +9,8 @@ from martflow.functions.core import distinct_lines
 from martflow.operators.inventory import available
 
 EARTH_KM = 6371.0
-KM_PER_DEGREE = 111.2
+# A little less than the true length, so that no warehouse at the rim is missed.
+KM_PER_DEGREE = 111.0
 ROAD_FACTOR = 1.3
 ROAD_KM_PER_HOUR = 50.0
 
