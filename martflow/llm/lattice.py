@@ -58,12 +58,12 @@ def lattice_keys(unit: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.stack(keys, axis=1)
 
 
-def unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of the usable rows, all as long as the longest one, and which rows
+def unit_rows(vectors: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of the usable rows, zeros added up to ``length``, and which rows
     those are.  Null and zero vectors and those with null or non-finite parts are not."""
     rows = vectors.to_pylist()
     usable = [i for i, v in enumerate(rows) if v and None not in v and np.isfinite(v).all() and np.any(v)]
-    matrix = np.zeros((len(usable), max((len(rows[i]) for i in usable), default=0)))
+    matrix = np.zeros((len(usable), length))
     for to, i in enumerate(usable):
         matrix[to, : len(rows[i])] = rows[i]
     matrix /= np.abs(matrix).max(axis=1, keepdims=True, initial=1e-300)
@@ -72,10 +72,12 @@ def unit_rows(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def sketch_vectors(vectors: DataFrame, key: str, vector: str, label: str) -> DataFrame:
     """The lattice keys of every usable row with a label, and its unit vector as bytes."""
+    # Projections depend on the length, so all vectors of the table must have the same.
+    length = vectors.agg(F.max(F.size(vector))).first()[0] or 0
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            unit, rows = unit_rows(batch[2])
+            unit, rows = unit_rows(batch[2], length)
             if not len(rows):
                 continue
             node, labels = (batch[i].take(pa.array(rows)) for i in (0, 1))
@@ -139,8 +141,8 @@ def vector_classes(
     and every pair of such a group is then decided by its cosine.  Groups beyond a
     task's memory are compared block by block.
 
-    Vectors that are null, zero or hold null or non-finite parts, and rows without
-    a label, link with nothing.  Keys must be whole numbers; rows that share a key
+    Shorter vectors count as if zeros followed them.  Vectors that are null, zero or
+    hold null or non-finite parts, and rows without a label, link with nothing.  Keys must be whole numbers; rows that share a key
     count as one vector, and a null key has no links and a null class.
     """
     spark = vectors.sparkSession
