@@ -2,70 +2,105 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martflow.llm.tokens import byte_slices
 from martflow.sources import Tables, scratch_dir
 
-# Each ASCII character but the letters; Java matches a list much faster than ranges.
-NO_LETTERS = "[" + "".join(f"\\x{i:02X}" for i in range(128) if not chr(i).isalpha()) + "]+"
-# Stands between a language and a term; no term holds it.
-MARK = " "
+# For each byte: small letters for capitals, and a space for ASCII characters that are no letters.
+LETTERS = bytes(i if i > 127 else ord(chr(i).lower()) if chr(i).isalpha() else 32 for i in range(256))
 UNIT = 1_000_000_000
 MIN_DOCS = 10
 TOP_TERMS = 10
 SLICE_TERMS = 2_000_000
 SLICE_SUMS = 500_000
+SLICE_BYTES = 4 << 20
+HELD_TERMS = 500_000
 
+TERMS = "lang string, source string, terms array<string>"
+DOCS = "lang string, term string, docs long"
 SUMS = "lang string, source string, term string, n long"
 PAIRS = "lang string, source string, item string, value long, n_terms long"
 
 
-def terms(text: str | Column, before: Column) -> Column:
-    """The runs of letters of a text, A to Z lower-cased, each after ``before``; null has none."""
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    runs = F.array_remove(F.split(F.coalesce(text, F.lit("")), NO_LETTERS), "")
-    # Most runs have no capitals, and translate() is slow.
-    small = lambda t: F.when(F.lower(t) == t, t).otherwise(F.translate(t, upper, lower))
-    return F.transform(runs, lambda t: F.concat(before, small(t)))
+def terms(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[list[bytes]]]]:
+    """Slices of a batch with the terms of each ``text``: its runs of letters, A to Z lower-cased."""
+    at = 0
+    for texts in byte_slices(batch["text"], SLICE_BYTES):
+        yield batch.slice(at, len(texts)), [text.translate(LETTERS).split() for text in texts.to_pylist()]
+        at += len(texts)
+
+
+def strings(found: list[bytes]) -> pa.Array:
+    return pa.array(found, pa.binary()).view(pa.string())
+
+
+def term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of each document, in order."""
+    for rows, found in chain.from_iterable(map(terms, batches)):
+        ends = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        lists = pa.ListArray.from_arrays(ends, strings(list(chain.from_iterable(found))))
+        yield pa.RecordBatch.from_arrays([rows["lang"], rows["source"], lists], ["lang", "source", "terms"])
+
+
+def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of each language hold a term; parts of a count may come apart."""
+    held: dict[str, Counter] = defaultdict(Counter)
+
+    def release() -> Iterator[pa.RecordBatch]:
+        for lang, docs in held.items():
+            columns = [pa.array([lang] * len(docs), pa.string()), strings(list(docs)), pa.array(docs.values(), pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "term", "docs"])
+        held.clear()
+
+    for rows, found in chain.from_iterable(map(terms, batches)):
+        for lang, words in zip(rows["lang"].to_pylist(), found):
+            held[lang].update(set(words))
+        if sum(map(len, held.values())) > HELD_TERMS:
+            yield from release()
+    yield from release()
 
 
 def group_sums(docs: DataFrame, folder: str, min_docs: int) -> DataFrame:
     """(``lang``, ``source``, ``term``, ``n``): how often each kept term occurs in a group.
 
-    ``docs`` has ``lang``, ``source`` and ``text``.  Terms are marked with their
-    language, so one vocabulary holds those of all languages apart.  Each document
-    becomes a sparse count vector, and the vectors of a group are summed.
+    ``docs`` has ``lang``, ``source`` and ``text``.  Each document becomes a sparse count
+    vector over the terms that some language keeps, the vectors of a group are summed,
+    and each language's own terms stay.
 
     A count vectorizer has its vocabulary on the driver and on every executor, so it
     gets ``SLICE_TERMS`` terms at a time and passes over the documents once for each
     such slice; nothing is left out, however many terms there are.
     """
     spark = docs.sparkSession
-    marked = terms("text", F.concat("lang", F.lit(MARK))).alias("terms")
-    docs.select("lang", "source", marked).write.parquet(f"{folder}/terms")
-    documents = spark.read.parquet(f"{folder}/terms")
-    found = documents.select(F.explode(F.array_distinct("terms")).alias("word")).groupBy("word")
-    found.agg(F.count(F.lit(1)).alias("docs")).filter(F.col("docs") >= min_docs).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
+    texts = docs.select("lang", "source", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    found = texts.mapInArrow(document_counts, DOCS).groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
+    found.filter(F.col("docs") >= min_docs).select("lang", "term").write.parquet(f"{folder}/kept")
+    kept = spark.read.parquet(f"{folder}/kept")
+    words = kept.select("term").distinct()
+    documents = texts.mapInArrow(term_lists, TERMS)
     spark.createDataFrame([], SUMS).write.parquet(f"{folder}/sums")
     slices = -(-words.count() // SLICE_TERMS)
     for i in range(slices):
-        own = words.filter(F.pmod(F.xxhash64("word"), F.lit(slices)) == i)
-        model = CountVectorizerModel.from_vocabulary(own.toPandas()["word"].tolist(), "terms", "vector")
+        own = words.filter(F.pmod(F.xxhash64("term"), F.lit(slices)) == i)
+        model = CountVectorizerModel.from_vocabulary(own.toPandas()["term"].tolist(), "terms", "vector")
         model.save(f"{folder}/model{i}")
         vector = F.unwrap_udt("vector")
         pairs = F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))
-        counts = model.transform(documents).select("source", F.inline(pairs).alias("at", "n"))
-        sums = counts.groupBy("source", "at").agg(F.sum("n").cast("long").alias("n"))
-        place = spark.read.parquet(f"{folder}/model{i}/data").select(F.posexplode("vocabulary").alias("at", "word"))
-        term = F.substring_index("word", MARK, -1)
-        lang = F.expr("left(word, length(word) - length(term) - 1)").alias("lang")
-        named = sums.join(place.withColumn("term", term), "at")
-        named.select(lang, "source", "term", "n").write.mode("append").parquet(f"{folder}/sums")
+        counts = model.transform(documents).select("lang", "source", F.inline(pairs).alias("at", "n"))
+        sums = counts.groupBy("lang", "source", "at").agg(F.sum("n").cast("long").alias("n"))
+        place = spark.read.parquet(f"{folder}/model{i}/data").select(F.posexplode("vocabulary").alias("at", "term"))
+        named = sums.join(place, "at").join(kept, ["lang", "term"], "left_semi")
+        named.select("lang", "source", "term", "n").write.mode("append").parquet(f"{folder}/sums")
     return spark.read.parquet(f"{folder}/sums")
 
 
