@@ -340,6 +340,13 @@ def recently_viewed(events: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def visitor_key() -> Column:
+    """The user, else the tracker session; null where a row has neither."""
+    return F.when(F.col("user_id").isNotNull(), F.concat(F.lit("u:"), F.col("user_id").cast("string"))).when(
+        F.col("session_id").isNotNull(), F.concat(F.lit("s:"), F.col("session_id"))
+    )
+
+
 def sessionize(events: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60) -> DataFrame:
     """Sessions from an inactivity gap per visitor (user, else tracker session).
 
@@ -354,13 +361,10 @@ def sessionize(events: DataFrame, gap_minutes: int = 30, chunk_minutes: int = 60
     gives every local session its global number.  Partial sessions are then
     merged by that number.
     """
-    ev = clean_events(events)
-    key = F.when(F.col("user_id").isNotNull(), F.concat(F.lit("u:"), F.col("user_id").cast("string"))).when(
-        F.col("session_id").isNotNull(), F.concat(F.lit("s:"), F.col("session_id"))
-    )
+    ev = clean_events(events, "user_id", "session_id", "occurred_at")
     gap_us = gap_minutes * 60_000_000
     ev = (
-        ev.withColumn("visitor_key", key)
+        ev.withColumn("visitor_key", visitor_key())
         .filter(F.col("visitor_key").isNotNull())
         .withColumn("chunk", F.floor(F.unix_micros("occurred_at") / F.lit(chunk_minutes * 60_000_000)))
     )

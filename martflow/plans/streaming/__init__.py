@@ -96,13 +96,17 @@ def reservation_timeouts(spark: SparkSession, path: str, root: str | None = None
 
 
 def resequence_events(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """Sequence-ordered delivery per order with dead letters written to their own table."""
+    """Sequence-ordered delivery per order with dead letters written to their own table.
+
+    The stream keeps each order's position in its checkpoint.  Events that still wait
+    for an earlier one when the feed ends count as dead letters in the result; the
+    stream itself goes on waiting for them when it is started again.
+    """
     root = _dirs(spark, "resequence", root)
-    out = sequence.resequence(Tables(spark, path).domain_events)
-    out.write.mode("errorifexists").parquet(f"{root}/deliveries")
-    stored = spark.read.parquet(f"{root}/deliveries")
-    stored.filter(F.col("disposition") == "dead_letter").write.mode("errorifexists").parquet(f"{root}/dead_letters")
-    return stored
+    sequence.run_resequence(Tables(spark, path).stream("domain_events"), f"{root}/deliveries", f"{root}/checkpoint")
+    out = spark.read.parquet(f"{root}/deliveries").unionByName(sequence.still_waiting(spark, f"{root}/checkpoint"))
+    out.filter(F.col("disposition") == "dead_letter").write.mode("overwrite").parquet(f"{root}/dead_letters")
+    return out
 
 
 def replay_dead_letters(spark: SparkSession, path: str, max_attempts: int = 3) -> DataFrame:
