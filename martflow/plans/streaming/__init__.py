@@ -55,13 +55,12 @@ def live_metrics(spark: SparkSession, path: str, root: str | None = None, trigge
 
 
 def metric_alerts(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
-    """15-minute business alerts from the clickstream and the payment events."""
+    """15-minute business alerts from the clickstream and the payment events: those
+    of closed windows as appended by the stream, and those of windows still open."""
     root = _dirs(spark, "metric_alerts", root)
     t = Tables(spark, path)
-    live.run_metric_alerts(
-        t.stream("tracking_events"), t.stream("domain_events"), f"{root}/tracking", f"{root}/payments", f"{root}/alerts", f"{root}/checkpoint"
-    )
-    return spark.read.parquet(f"{root}/alerts").select("window_start", "alert", "value", "threshold")
+    live.run_metric_alerts(t.stream("tracking_events"), t.stream("domain_events"), f"{root}/facts", f"{root}/alerts", f"{root}/checkpoint")
+    return live.current_alerts(spark, f"{root}/facts", f"{root}/alerts")
 
 
 def online_users(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:

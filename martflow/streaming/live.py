@@ -3,10 +3,10 @@
 ``live_metrics`` and ``metric_alerts`` need exact distinct counts and
 window-to-window comparisons, which streaming aggregations cannot keep.  Each
 micro-batch therefore writes its new (deduplicated, on-time) rows to its own
-folder of a slim store partitioned by day, recomputes the months it touched
-from that store, and replaces those partitions of the result table (dynamic
-partition overwrite).  Both writes are idempotent, so a replayed batch changes
-nothing.  ``online_users`` is a true streaming aggregation (sliding
+folder of a slim store partitioned by day.  ``live_metrics`` recomputes the months
+it touched from that store and replaces those partitions of its table (dynamic
+partition overwrite); ``metric_alerts`` appends the windows that have closed.  All
+writes are idempotent, so a replayed batch changes nothing.  ``online_users`` is a true streaming aggregation (sliding
 windows with a mergeable distinct-count sketch) whose updated rows are
 upserted by window.
 """
@@ -183,48 +183,82 @@ def window_alerts(tracking: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def alert_facts(spark: SparkSession, store: str, since=None) -> tuple[DataFrame, DataFrame]:
+    """The stored clickstream and payment facts from the day of ``since`` on."""
+    kept = []
+    for feed, columns in (
+        ("tracking", "event_type string, revenue decimal(18,2), occurred_at timestamp, results double, day date"),
+        ("payments", "status string, occurred_at timestamp, day date"),
+    ):
+        none = spark.createDataFrame([], columns)
+        facts = stored(spark, f"{store}/{feed}", none.columns)
+        kept.append(none if facts is None else facts if since is None else facts.filter(F.col("day") >= F.to_date(F.lit(since))))
+    return kept[0], kept[1]
+
+
+def closed_until(spark: SparkSession, arrivals: str, before_batch: int | None = None):
+    """Start of the first window that may still change; null while one feed has brought nothing.
+
+    Rows count only up to 48 hours after they happened, so a window is closed once
+    both feeds have brought rows that arrived that long after its end.
+    """
+    seen = stored(spark, arrivals, ["tracking_at", "domain_at", "batch_id"])
+    if seen is None:
+        return None
+    if before_batch is not None:
+        seen = seen.filter(F.col("batch_id") < before_batch)
+    latest = seen.agg(F.max("tracking_at").alias("t"), F.max("domain_at").alias("d"))
+    both = F.when(F.col("t").isNotNull() & F.col("d").isNotNull(), F.least("t", "d"))
+    return latest.select(both.alias("at")).select(_bucket("at - INTERVAL 48 HOURS")).first()[0]
+
+
+def alerts_from(spark: SparkSession, store: str, since) -> DataFrame:
+    """Alerts of the windows from ``since`` on (all windows without it)."""
+    before = since and since - datetime.timedelta(minutes=15)
+    alerts = window_alerts(*alert_facts(spark, store, before))
+    return alerts if since is None else alerts.filter(F.col("window_start") >= F.lit(since))
+
+
 def run_metric_alerts(
-    tracking_stream: DataFrame,
-    domain_stream: DataFrame,
-    tracking_store: str,
-    payment_store: str,
-    out: str,
-    checkpoint: str,
-    trigger: dict | None = None,
+    tracking_stream: DataFrame, domain_stream: DataFrame, store: str, out: str, checkpoint: str, trigger: dict | None = None
 ) -> None:
-    """Both feeds as streams; each batch recomputes the alerts of the months it
-    touched (with the next day, whose first window compares with this day's
-    last)."""
-
-    def recompute(spark: SparkSession, days: list) -> None:
-        if not days:
-            return
-        span = _month_days(set(days) | {x + datetime.timedelta(days=1) for x in days})
-        tr = stored(spark, tracking_store, ["event_type", "revenue", "occurred_at", "results", "day"])
-        pa = stored(spark, payment_store, ["status", "occurred_at", "day"])
-        if tr is None:
-            tr = spark.createDataFrame([], "event_type string, revenue decimal(18,2), occurred_at timestamp, results double, day date")
-        if pa is None:
-            pa = spark.createDataFrame([], "status string, occurred_at timestamp, day date")
-        look = sorted(set(span) | {x - datetime.timedelta(days=1) for x in span})
-        alerts = window_alerts(tr.filter(F.col("day").isin(look)), pa.filter(F.col("day").isin(span)))
-        alerts = alerts.filter(F.to_date("window_start").isin(span)).withColumn("m", F.trunc(F.to_date("window_start"), "month"))
-        write_partitions(alerts.repartition("m"), out, ["m"])
-
-    def tracking_batch(batch: DataFrame, batch_id: int) -> None:
-        recompute(batch.sparkSession, store_facts(tracking_facts(batch), batch_id, tracking_store))
-
-    def domain_batch(batch: DataFrame, batch_id: int) -> None:
-        recompute(batch.sparkSession, store_facts(payment_facts(batch), batch_id, payment_store))
-
-    for stream, fn, name in ((tracking_stream, tracking_batch, "tracking"), (domain_stream, domain_batch, "domain")):
-        (
-            stream.writeStream.foreachBatch(fn)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-            .awaitTermination()
-        )
+    """Append the alerts of each 15-minute window to ``out`` once the window is closed.
+
+    Both feeds run as one stream.  Each batch stores its facts and the latest arrival of
+    either feed, and writes the windows that closed since the batch before to a folder of
+    its own.  A replayed batch writes the same folder again; no other is touched.
+    """
+    feeds = tracking_stream.select(F.struct("*").alias("tracking")).unionByName(
+        domain_stream.select(F.struct("*").alias("domain")), allowMissingColumns=True
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tracking, domain = (batch.filter(F.col(f).isNotNull()).select(f"{f}.*") for f in ("tracking", "domain"))
+        store_facts(tracking_facts(tracking), batch_id, f"{store}/tracking")
+        store_facts(payment_facts(domain), batch_id, f"{store}/payments")
+        latest = batch.agg(F.max("tracking.received_at").alias("tracking_at"), F.max("domain.received_at").alias("domain_at"))
+        latest.write.mode("overwrite").parquet(f"{store}/arrivals/batch_id={batch_id}")
+        since = closed_until(spark, f"{store}/arrivals", batch_id)
+        until = closed_until(spark, f"{store}/arrivals", batch_id + 1)
+        if until is not None and until != since:
+            closed = alerts_from(spark, store, since).filter(F.col("window_start") < F.lit(until))
+            closed.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    (
+        feeds.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+        .awaitTermination()
+    )
+
+
+def current_alerts(spark: SparkSession, store: str, out: str) -> DataFrame:
+    """The appended alerts of closed windows, and those of open windows as they stand now."""
+    now = alerts_from(spark, store, closed_until(spark, f"{store}/arrivals"))
+    closed = stored(spark, out, now.columns)
+    return now if closed is None else closed.unionByName(now)
 
 
 def online_users_stream(stream: DataFrame, rsd: float = 0.01) -> DataFrame:
