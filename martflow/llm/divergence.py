@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,9 +90,13 @@ def group_sums(docs: DataFrame, folder: str, min_docs: int) -> DataFrame:
     documents = texts.mapInArrow(term_lists, TERMS)
     spark.createDataFrame([], SUMS).write.parquet(f"{folder}/sums")
     slices = -(-words.count() // SLICE_TERMS)
+    every_term = CountVectorizer(inputCol="terms", outputCol="vector", vocabSize=2**31 - 1)
     for i in range(slices):
         own = words.filter(F.pmod(F.xxhash64("term"), F.lit(slices)) == i)
-        model = CountVectorizerModel.from_vocabulary(own.toPandas()["term"].tolist(), "terms", "vector")
+        if own.isEmpty():
+            continue
+        # Fitted on the kept terms alone: each is one row, and none is left out.
+        model = every_term.fit(own.select(F.array("term").alias("terms")))
         model.save(f"{folder}/model{i}")
         vector = F.unwrap_udt("vector")
         pairs = F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))
