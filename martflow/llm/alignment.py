@@ -73,7 +73,7 @@ class PieceEncoder(ByteLevelEncoder):
     whose bytes the model does not give back has the one id ``CHANGED``.
     """
 
-    marks = None
+    marks = width = None
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor

@@ -21,11 +21,12 @@ BLOCK_TOKENS = 1 << 20
 
 def encode_block(docs: list[np.ndarray]) -> tuple[bytes, bytes, bytes]:
     """The block's ids by falling frequency, and its documents as packed ranks."""
-    ids, rank, count = np.unique(np.concatenate(docs), return_inverse=True, return_counts=True)
-    order = np.argsort(-count, kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    return ids[order].astype("<u4").tobytes(), *pack(place[rank])
+    ids = np.concatenate(docs)
+    count = np.bincount(ids)
+    ranked = np.argsort(-count, kind="stable")[: np.count_nonzero(count)].astype("<u4")
+    place = np.empty(len(count), dtype="<u4")
+    place[ranked] = np.arange(len(ranked))
+    return ranked.tobytes(), *pack(place[ids])
 
 
 def decode_block(ranked: bytes, control: bytes, data: bytes, sizes: list[int]) -> list[np.ndarray]:

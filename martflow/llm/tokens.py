@@ -24,6 +24,7 @@ BATCH_BYTES = 4 << 20
 SEGMENT_CHARS = 1 << 20
 MEMO_PIECES = 450_000
 MEMO_CHARS = 64
+JOINED_WORDS = 64
 
 # A byte-level tokenizer never joins what stands before a single space with what
 # follows it, if neither neighbour is white space: texts may be cut there.
@@ -89,6 +90,9 @@ class ByteLevelEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.memo: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.width = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.width[list(vocabulary.values())] = [*map(len, vocabulary)]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, in order; null is an empty text."""
@@ -108,7 +112,7 @@ class ByteLevelEncoder:
             cut = pc.replace_substring_regex(cut, self.marks, "\\1\0\\2")
         pieces = pc.split_pattern(cut, "\0")
         coded = pieces.flatten().dictionary_encode()
-        known = self._known(coded.dictionary.to_pylist())
+        known = self._known(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         flat = np.frombuffer(b"".join(known), dtype="<u4")
         size = np.fromiter(map(len, known), dtype=np.int64, count=len(known)) // 4
         start = np.cumsum(size) - size
@@ -128,7 +132,7 @@ class ByteLevelEncoder:
     def _known(self, pieces: list[str]) -> list[bytes]:
         memo = self.memo
         new = [p for p in dict.fromkeys(pieces) if p not in memo]
-        memo.update(zip(new, (array("I", ids).tobytes() for ids in self._ids(new))))
+        self._learn(new)
         known = [memo[p] for p in pieces]
         if len(memo) > self.memo_pieces:
             self.memo = {p: ids for p, ids in zip(pieces, known) if len(p) <= MEMO_CHARS}
@@ -138,6 +142,28 @@ class ByteLevelEncoder:
                     del memo[p]
         return known
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces.
+
+        Words that follow a space are encoded many at a time, which costs less than one
+        by one; the byte widths of the tokens tell where each word's ids end.
+        """
+        if self.width is not None:
+            words = [p for p in pieces if p[:1] == " " and p[1:] and not (p[1].isspace() or p[-1].isspace())]
+            joined = ["".join(words[i : i + JOINED_WORDS]) for i in range(0, len(words), JOINED_WORDS)]
+            ids = array("I")
+            for coded in self._ids(joined):
+                ids.extend(coded)
+            ends = np.cumsum(self.width[ids]) if ids else np.zeros(0, dtype=np.int64)
+            want = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy(), dtype=np.int64)
+            last = np.searchsorted(ends, want)
+            # Otherwise the vocabulary changes texts or has tokens across words.
+            if len(words) and last[-1] == len(ends) - 1 and (ends[last] == want).all():
+                data, cut = ids.tobytes(), ((last + 1) * 4).tolist()
+                self.memo.update(zip(words, (data[a:b] for a, b in zip([0, *cut], cut))))
+                pieces = [p for p in pieces if p not in self.memo]
+        self.memo.update(zip(pieces, (array("I", ids).tobytes() for ids in self._ids(pieces))))
+
     def _ids(self, pieces: list[str]) -> Iterator[list[int]]:
         return (e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
 

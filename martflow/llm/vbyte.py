@@ -15,20 +15,27 @@ LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit values."""
     v = np.ascontiguousarray(values, dtype="<u4")
-    length = 1 + (v > 0xFF) + (v > 0xFFFF) + (v > 0xFFFFFF)
-    data = v.view(np.uint8).reshape(-1, 4)[np.arange(4) < length[:, None]]
+    longer = [np.flatnonzero(v > most) for most in (0xFF, 0xFFFF, 0xFFFFFF)]
     code = np.zeros(-(-len(v) // 4) * 4, dtype=np.uint8)
-    code[: len(v)] = length - 1
-    control = (code.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    return control.tobytes(), data.tobytes()
+    for at in longer:
+        code[at] += 1
+    end = np.cumsum(code[: len(v)], dtype=np.int64) + np.arange(1, len(v) + 1)
+    start = end - code[: len(v)] - 1
+    data = np.empty(end[-1] if len(v) else 0, dtype=np.uint8)
+    data[start] = v.astype(np.uint8)
+    for i, at in enumerate(longer, 1):
+        data[start[at] + i] = (v[at] >> np.uint32(8 * i)).astype(np.uint8)
+    a, b, c, d = code.reshape(-1, 4).T
+    return (a | b << 2 | c << 4 | d << 6).tobytes(), data.tobytes()
 
 
 def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     """The first ``count`` values."""
     length = LENGTHS[np.frombuffer(control, dtype=np.uint8)].reshape(-1)[:count]
     start = np.cumsum(length) - length
-    raw = np.frombuffer(data + b"\0\0\0", dtype=np.uint8)
-    values = np.zeros(count, dtype="<u4")
-    for i in range(int(length.max(initial=0))):
-        values |= np.where(length > i, raw[start + i], 0).astype("<u4") << np.uint32(8 * i)
+    raw = np.frombuffer(data, dtype=np.uint8)
+    values = raw[start].astype("<u4")
+    for i in range(1, int(length.max(initial=0))):
+        at = np.flatnonzero(length > i)
+        values[at] |= raw[start[at] + i].astype("<u4") << np.uint32(8 * i)
     return values
